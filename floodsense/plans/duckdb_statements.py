@@ -387,3 +387,60 @@ SELECT file_path, byte_offset, ip, ts, tz_offset, request, status, bytes, user_a
        CAST(ts AS DATE) AS event_date
 FROM events
 """
+
+# Streams over log files take one file per micro-batch in (mtime, path)
+# order; the batch id is that rank. The watermark before batch b is the
+# largest event second of earlier batches minus 30 s.
+_FILE_BATCHES = """
+    files AS (SELECT file_path, row_number() OVER (ORDER BY file_mtime, file_path) - 1 AS b
+              FROM (SELECT DISTINCT file_path, file_mtime FROM log_lines)),
+    ev AS (SELECT e.ip, e.ts, epoch(e.ts)::BIGINT AS s, f.b FROM events e JOIN files f USING (file_path)),
+    bmax AS (SELECT b, max(s) AS mx FROM ev GROUP BY b),
+    wm AS (SELECT f.b, (SELECT max(mx) FROM bmax WHERE bmax.b < f.b) - 30 AS wm FROM files f),
+    pairs AS (
+      SELECT ev.ip, ev.b, ev.s, (ev.s // 9 + k) * 9 AS e_s, wm.wm
+      FROM ev JOIN wm USING (b), range(1, 5) AS r(k)
+      WHERE (ev.s // 9 + k) * 9 - 30 <= ev.s)
+"""
+
+LATE_ROWS_SQL = f"""
+WITH {_LOG_CTES}, {_FILE_BATCHES}
+SELECT f.b AS batch_id, f.file_path,
+       (SELECT count(*) FROM ev WHERE ev.b = f.b) AS events,
+       (SELECT count(*) FROM pairs p WHERE p.b = f.b AND p.wm IS NOT NULL AND p.e_s <= p.wm) AS dropped
+FROM files f
+"""
+
+WINDOWED_APPEND_SQL = f"""
+WITH {_LOG_CTES}, {_FILE_BATCHES},
+    final_wm AS (SELECT max(s) - 30 AS w FROM ev)
+SELECT make_timestamp((e_s - 30) * 1000000) AS window_start, make_timestamp(e_s * 1000000) AS window_end,
+       ip, count(*) AS requests
+FROM pairs, final_wm
+WHERE (wm IS NULL OR e_s > wm) AND e_s <= final_wm.w
+GROUP BY e_s, ip HAVING count(*) > 40
+"""
+
+LIFETIME_UPDATES_SQL = f"""
+WITH {_LOG_CTES}, {_FILE_BATCHES},
+    per AS (SELECT b, ip, count(*) AS n FROM ev GROUP BY b, ip),
+    run AS (SELECT b, ip, sum(n) OVER (PARTITION BY ip ORDER BY b) AS total FROM per)
+SELECT b AS batch_id, ip, total::BIGINT AS requests FROM run WHERE total > 75
+"""
+
+LIFETIME_TOTALS_MERGE_SQL = f"""
+WITH {_LOG_CTES}, {_FILE_BATCHES}
+SELECT ip, count(*) AS requests, min(ts) AS first_seen, max(ts) AS last_seen, max(b) AS last_batch
+FROM ev GROUP BY ip
+"""
+
+WINDOWED_ARRIVAL_SQL = f"""
+WITH {_TOPIC_CTES},
+    {parse_ctes("delivered_lines", "line", 'partition, "offset", timestamp', "tparsed")},
+    ev AS (SELECT ip, epoch_us(timestamp) AS arr_us FROM tparsed WHERE reason IS NULL)
+SELECT make_timestamp((arr_us // 9000000 + k) * 9000000 - 30000000) AS window_start,
+       make_timestamp((arr_us // 9000000 + k) * 9000000) AS window_end, ip, count(*) AS requests
+FROM ev, range(1, 5) AS r(k)
+WHERE (arr_us // 9000000 + k) * 9000000 - 30000000 <= arr_us
+GROUP BY ALL HAVING count(*) > 40
+"""
