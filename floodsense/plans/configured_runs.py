@@ -6,7 +6,7 @@ enabled setting a streaming query reads the setting's topic from the
 earliest offset, parses the records, counts by the setting's clock and
 window, writes suspects into the setting's output folder and keeps its
 state in the setting's checkpoint folder (a fresh folder below the shared
-one when the setting names none).
+one when the setting names none; likewise for a missing output folder).
 
 Windowed runs use update mode without a watermark, so every window's count
 is exact however late a record arrives; the evidence rows of each batch are
@@ -44,7 +44,7 @@ class DetectorSetting:
     batch_seconds: int | None
     clock: str
     topic: str | None
-    output_dir: str
+    output_dir: str | None
     checkpoint_dir: str | None
 
     @property
@@ -84,7 +84,11 @@ def run_setting(
     trigger: dict | None = None,
 ) -> DataFrame:
     """Run one setting's stream and return its suspects with ``detector_id``."""
-    out = _under(base_dir, setting.output_dir)
+    out = (
+        _under(base_dir, setting.output_dir)
+        if setting.output_dir
+        else new_run_dir(spark, f"detector-{setting.detector_id}-out")
+    )
     chk = (
         _under(base_dir, setting.checkpoint_dir)
         if setting.checkpoint_dir
