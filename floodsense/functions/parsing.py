@@ -35,31 +35,35 @@ REJECT_REASONS = (NO_MATCH, BAD_TIMESTAMP, BAD_NUMBER)
 EVENT_FIELDS = ("ip", "ts", "tz_offset", "request", "status", "bytes", "user_agent")
 
 
-def _group(matched: Column, index: int) -> Column:
-    return F.regexp_extract(matched, ACCESS_LOG_PATTERN, index)
+# Groups of one match joined by line feeds. A line feed can never occur
+# inside a group: groups 1, 4 and 5 are digits and dots, and Java's "."
+# (groups 2, 3 and 6) does not match line terminators.
+_JOINED_GROUPS = "\n".join(f"${i}" for i in range(1, 7))
 
 
 def parse_columns(line: Column) -> tuple[dict[str, Column], Column]:
     """Return the event field expressions for ``line`` and its reject reason.
 
-    The whole match is extracted once from the (possibly long) line; the
-    six groups are then taken from that short match, which yields the same
-    groups because the first match of the pattern inside its own text
-    starts at position 0 and follows the same backtracking path.
+    The regular expression runs twice per line: once over the whole line
+    to find the first match, and once over that (short) match to lay out
+    its six groups, which are then split apart. Running the pattern on its
+    own match from position 0 follows the same backtracking path, so the
+    groups are those of the first match in the line.
     """
     matched = F.regexp_extract(line, ACCESS_LOG_PATTERN, 0)
-    time_text = _group(matched, 2)
+    groups = F.split(F.regexp_replace(matched, ACCESS_LOG_PATTERN, _JOINED_GROUPS), "\n")
+    time_text = F.get(groups, 1)
     ts = F.try_to_timestamp(time_text, F.lit(ACCESS_LOG_TIME_FORMAT))
-    status = _group(matched, 4).try_cast("int")
-    size = _group(matched, 5).try_cast("bigint")
+    status = F.get(groups, 3).try_cast("int")
+    size = F.get(groups, 4).try_cast("bigint")
     fields = {
-        "ip": _group(matched, 1),
+        "ip": F.get(groups, 0),
         "ts": ts,
         "tz_offset": F.substring_index(time_text, " ", -1),
-        "request": _group(matched, 3),
+        "request": F.get(groups, 2),
         "status": status,
         "bytes": size,
-        "user_agent": _group(matched, 6),
+        "user_agent": F.get(groups, 5),
     }
     reason = (
         F.when(F.coalesce(matched == "", F.lit(True)), F.lit(NO_MATCH))

@@ -22,6 +22,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by one task, and
+    parsing is CPU-bound, so it is redistributed round-robin. Inputs with
+    at least as many splits as cores (any large table) are left as they
+    are: no shuffle is added where the scan already runs in parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(
     spark: SparkSession, tables_dir: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -30,13 +44,13 @@ def read_table(
 
 
 def log_lines(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
-    return read_table(spark, tables_dir, LOG_LINES, columns)
+    return spread_small_input(read_table(spark, tables_dir, LOG_LINES, columns))
 
 
 def topic_records(
     spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    return read_table(spark, tables_dir, TOPIC_RECORDS, columns)
+    return spread_small_input(read_table(spark, tables_dir, TOPIC_RECORDS, columns))
 
 
 def detector_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
