@@ -41,17 +41,13 @@ EVENT_FIELDS = ("ip", "ts", "tz_offset", "request", "status", "bytes", "user_age
 _JOINED_GROUPS = "\n".join(f"${i}" for i in range(1, 7))
 
 
-def parse_columns(line: Column) -> tuple[dict[str, Column], Column]:
-    """Return the event field expressions for ``line`` and its reject reason.
+def _groups(matched: Column) -> Column:
+    return F.split(F.regexp_replace(matched, ACCESS_LOG_PATTERN, _JOINED_GROUPS), "\n")
 
-    The regular expression runs twice per line: once over the whole line
-    to find the first match, and once over that (short) match to lay out
-    its six groups, which are then split apart. Running the pattern on its
-    own match from position 0 follows the same backtracking path, so the
-    groups are those of the first match in the line.
-    """
-    matched = F.regexp_extract(line, ACCESS_LOG_PATTERN, 0)
-    groups = F.split(F.regexp_replace(matched, ACCESS_LOG_PATTERN, _JOINED_GROUPS), "\n")
+
+def _fields(matched: Column, groups: Column | None = None) -> tuple[dict[str, Column], Column]:
+    if groups is None:
+        groups = _groups(matched)
     time_text = F.get(groups, 1)
     ts = F.try_to_timestamp(time_text, F.lit(ACCESS_LOG_TIME_FORMAT))
     status = F.get(groups, 3).try_cast("int")
@@ -73,14 +69,31 @@ def parse_columns(line: Column) -> tuple[dict[str, Column], Column]:
     return fields, reason
 
 
+def parse_columns(line: Column) -> tuple[dict[str, Column], Column]:
+    """Return the event field expressions for ``line`` and its reject reason.
+
+    The regular expression runs twice per line: once over the whole line
+    to find the first match, and once over that (short) match to lay out
+    its six groups, which are then split apart. Running the pattern on its
+    own match from position 0 follows the same backtracking path, so the
+    groups are those of the first match in the line.
+    """
+    return _fields(F.regexp_extract(line, ACCESS_LOG_PATTERN, 0))
+
+
 def with_parse_result(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the event fields and a ``reason`` column (null for valid lines)."""
-    fields, reason = parse_columns(F.col(line_col))
-    return df.select(
-        "*",
-        *[expr.alias(name) for name, expr in fields.items()],
-        reason.alias("reason"),
-    )
+    """Add the event fields and a ``reason`` column (null for valid lines).
+
+    The match is computed in its own projection and the fields are
+    produced by a generator over it, so each line is matched once and a
+    later filter on ``reason`` is evaluated on the parsed row instead of
+    being pushed down (and re-parsing) below the generator.
+    """
+    staged = df.select("*", F.regexp_extract(F.col(line_col), ACCESS_LOG_PATTERN, 0).alias("_matched"))
+    staged = staged.select("*", _groups(F.col("_matched")).alias("_groups"))
+    fields, reason = _fields(F.col("_matched"), F.col("_groups"))
+    parsed = F.struct(*[expr.alias(name) for name, expr in fields.items()], reason.alias("reason"))
+    return staged.select(*df.columns, F.inline(F.array(parsed)))
 
 
 def parse_access_log(
@@ -119,10 +132,10 @@ def rejected_lines(
     """Every line of ``df`` that is not a valid event, with its ``reason``."""
     if keep is None:
         keep = [c for c in df.columns if c != line_col]
-    _, reason = parse_columns(F.col(line_col))
     return (
-        df.select(*keep, line_col, reason.alias("reason"))
+        with_parse_result(df.select(*keep, line_col), line_col)
         .filter(F.col("reason").isNotNull())
+        .select(*keep, line_col, "reason")
     )
 
 

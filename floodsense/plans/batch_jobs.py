@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodsense.functions.parsing import REJECT_REASONS, parse_access_log, parse_columns
+from floodsense.functions.parsing import REJECT_REASONS, parse_access_log, with_parse_result
 from floodsense.functions.parsing import rejected_lines as _rejected_lines
 from floodsense.operators import approx, behaviour, reports, traffic
 from floodsense.operators.counts import (
@@ -69,8 +69,7 @@ def rejected_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file: lines parsed and lines set aside per reason."""
     lines = tables.log_lines(spark, tables_dir, ["file_path", "line"])
-    _, reason = parse_columns(F.col("line"))
-    per_file = lines.select("file_path", reason.alias("reason")).groupBy("file_path").agg(
+    per_file = with_parse_result(lines).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("reason").isNull()).alias("valid"),
         *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS],

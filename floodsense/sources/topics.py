@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from floodsense.functions.parsing import EVENT_FIELDS, parse_columns
+from floodsense.functions.parsing import EVENT_FIELDS, with_parse_result
 from floodsense.sources.numbering import number_lines, refuse_large_line_numbers
 
 ACCESS_TOPIC = "weblog.access"
@@ -171,16 +171,17 @@ def with_record_parse(records: DataFrame) -> DataFrame:
     A null value is set aside as ``null_value``; other failures carry the
     line parser's reasons.
     """
-    line = value_text(F.col("value"))
-    fields, reason = parse_columns(line)
-    reason = F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(reason)
-    return records.select(
+    lines = records.select(
         "partition",
         "offset",
         F.col("timestamp").alias("arrival"),
-        *[expr.alias(name) for name, expr in fields.items()],
-        reason.alias("reason"),
-        line.alias("line"),
+        F.col("value").isNull().alias("_null_value"),
+        value_text(F.col("value")).alias("line"),
+    )
+    parsed = with_parse_result(lines, "line")
+    reason = F.when(F.col("_null_value"), F.lit("null_value")).otherwise(F.col("reason"))
+    return parsed.select(
+        "partition", "offset", "arrival", *EVENT_FIELDS, reason.alias("reason"), "line"
     )
 
 
