@@ -104,15 +104,15 @@ def heavy_hitters(
     summaries = events.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _partition_summaries(column, capacity), "item string, count long"
     )
-    total = summaries.filter(F.col("item").isNull()).agg(F.sum("count")).scalar()
-    merged = (
-        summaries.filter(F.col("item").isNotNull())
-        .groupBy("item").agg(F.sum("count").alias("count"))
-    )
-    cut = merged.orderBy(F.desc("count")).limit(capacity + 1).agg(
+    # one merged table (row counts under the null item); the figures below
+    # read it through scalar subqueries that reuse its shuffle
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
+    total = merged.filter(F.col("item").isNull()).agg(F.sum("count")).scalar()
+    counters = merged.filter(F.col("item").isNotNull())
+    cut = counters.orderBy(F.desc("count")).limit(capacity + 1).agg(
         F.when(F.count(F.lit(1)) > capacity, F.min("count")).otherwise(F.lit(0))
     ).scalar()
-    estimates = merged.select("item", (F.col("count") - cut).alias("est"))
+    estimates = counters.select("item", (F.col("count") - cut).alias("est"))
     return estimates.filter(F.col("est") >= F.lit(share - error) * total).select(
         F.col("item").alias(column),
         F.col("est").cast("bigint").alias("est_requests"),

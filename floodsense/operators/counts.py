@@ -117,3 +117,39 @@ def lifetime_history(
         "ip",
         F.sum("requests").over(running).alias("requests"),
     )
+
+
+def rollup_windows(
+    intervals: DataFrame,
+    length: float = WINDOW_SECONDS,
+    slide: float = SLIDE_SECONDS,
+    keys: Sequence[str] = ("ip",),
+    sums: Sequence[str] = ("requests",),
+) -> DataFrame:
+    """Sliding-window sums from tumbling-interval sums.
+
+    ``intervals`` holds ``window_start``, ``window_end``, ``keys`` and
+    ``sums`` for intervals whose length divides both ``length`` and
+    ``slide`` (such as 3 s for 30 s windows every 9 s); each interval lies
+    wholly inside the windows it is added to. Plans that need several
+    figures from one parse (totals and window peaks) aggregate the events
+    once into intervals and roll those up, instead of scanning twice.
+    """
+    from floodsense.functions.timegrid import window_ends_micros
+
+    start_us = F.unix_micros("window_start")
+    grain_s = (F.unix_micros("window_end") - start_us)
+    length_us, slide_us = seconds_to_micros(length), seconds_to_micros(slide)
+    first = start_us + grain_s
+    first = first + F.pmod(-first, F.lit(slide_us))
+    last = start_us + F.lit(length_us)
+    last = last - F.pmod(last, F.lit(slide_us))
+    ends = F.sequence(first, last, F.lit(slide_us))
+    exploded = intervals.select(*keys, *sums, F.explode(ends).alias("_end"))
+    rolled = exploded.groupBy("_end", *keys).agg(*[F.sum(c).alias(c) for c in sums])
+    return rolled.select(
+        F.timestamp_micros(F.col("_end") - F.lit(length_us)).alias("window_start"),
+        F.timestamp_micros("_end").alias("window_end"),
+        *keys,
+        *[F.col(c).cast("bigint").alias(c) for c in sums],
+    )

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodsense.functions.grids import running_sum_by_time, tick_grid
-from floodsense.functions.timegrid import seconds_to_micros
+from floodsense.functions.timegrid import seconds_to_micros, window_grain
 from floodsense.operators.counts import (
     INTERVAL_SECONDS,
+    rollup_windows,
     SLIDE_SECONDS,
     WINDOW_SECONDS,
     interval_counts,
@@ -161,9 +162,14 @@ def detector_comparison(
     length: float = WINDOW_SECONDS,
     slide: float = SLIDE_SECONDS,
 ) -> DataFrame:
-    """Lifetime and windowed verdicts side by side for every IP either flags."""
-    totals = lifetime_counts(events).withColumnRenamed("requests", "lifetime_requests")
-    peaks = sliding_counts(events, length, slide).groupBy("ip").agg(
+    """Lifetime and windowed verdicts side by side for every IP either flags.
+
+    Events are counted once into 3 s intervals; totals and window peaks are
+    both rolled up from those counts.
+    """
+    intervals = interval_counts(events, window_grain(length, slide))
+    totals = intervals.groupBy("ip").agg(F.sum("requests").cast("bigint").alias("lifetime_requests"))
+    peaks = rollup_windows(intervals, length, slide).groupBy("ip").agg(
         F.max("requests").alias("peak_window_requests")
     )
     both = totals.join(peaks, "ip")
@@ -185,13 +191,17 @@ def limit_sweep(
     """How many windows and IPs each detector flags at each limit.
 
     One aggregation per IP computes every limit's figures at once, then a
-    global aggregate sums them; no join against the list of limits.
+    global aggregate sums them; no join against the list of limits. Events
+    are counted once into intervals, from which both totals and windows
+    are rolled up.
     """
-    per_ip = sliding_counts(events, length, slide).groupBy("ip").agg(
+    intervals = interval_counts(events, window_grain(length, slide))
+    per_ip = rollup_windows(intervals, length, slide).groupBy("ip").agg(
         F.max("requests").alias("peak"),
         *[F.count_if(F.col("requests") > L).alias(f"rows_{i}") for i, L in enumerate(limits)],
     )
-    joined = per_ip.join(lifetime_counts(events), "ip")
+    totals = intervals.groupBy("ip").agg(F.sum("requests").alias("requests"))
+    joined = per_ip.join(totals, "ip")
     totals = joined.agg(
         *[F.sum(f"rows_{i}").alias(f"wr_{i}") for i in range(len(limits))],
         *[F.count_if(F.col("peak") > L).alias(f"wi_{i}") for i, L in enumerate(limits)],
