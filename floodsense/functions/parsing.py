@@ -137,19 +137,3 @@ def rejected_lines(
         .filter(F.col("reason").isNotNull())
         .select(*keep, line_col, "reason")
     )
-
-
-def split_events(
-    df: DataFrame, line_col: str = "line", keep: Sequence[str] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Return ``(events, rejects)`` from one parse of ``df``.
-
-    Cache or write the result of ``with_parse_result`` first when both
-    sides are consumed, so that the regex runs once per line.
-    """
-    if keep is None:
-        keep = [c for c in df.columns if c != line_col]
-    parsed = with_parse_result(df.select(*keep, line_col), line_col)
-    events = parsed.filter(F.col("reason").isNull()).select(*keep, *EVENT_FIELDS)
-    rejects = parsed.filter(F.col("reason").isNotNull()).select(*keep, line_col, "reason")
-    return events, rejects

@@ -30,26 +30,20 @@ def seconds_to_micros(seconds: float) -> int:
     return micros
 
 
-def interval_start_micros(ts: Column, seconds: float) -> Column:
-    """Start of the epoch-aligned interval holding ``ts``, in microseconds."""
-    step = F.lit(seconds_to_micros(seconds))
-    micros = F.unix_micros(ts)
-    return micros - F.pmod(micros, step)
-
-
 def window_grain(length: float, slide: float) -> float:
     """Largest interval (seconds) that tiles every window of the grid."""
     lu, su = seconds_to_micros(length), seconds_to_micros(slide)
     return gcd(lu, su) / MICROS
 
 
-def window_ends_micros(start_micros: Column, grain: float, length: float, slide: float) -> Column:
+def window_ends_micros(start_micros: Column, grain_micros: Column, length: float, slide: float) -> Column:
     """Array of the window ends (microseconds) whose window holds the interval.
 
     The interval is ``[start, start + grain)``; it lies in the window ending
     at ``e`` when ``e - length <= start`` and ``start + grain <= e``.
     """
-    g, L, S = (F.lit(seconds_to_micros(v)) for v in (grain, length, slide))
+    g = grain_micros
+    L, S = (F.lit(seconds_to_micros(v)) for v in (length, slide))
     lowest = start_micros + g
     first = lowest + F.pmod(-lowest, S)
     highest = start_micros + L
@@ -57,10 +51,6 @@ def window_ends_micros(start_micros: Column, grain: float, length: float, slide:
     return F.when(first <= last, F.sequence(first, last, S)).otherwise(F.array().cast("array<bigint>"))
 
 
-def micros_to_ts(micros: Column) -> Column:
-    return F.timestamp_micros(micros)
-
-
 def window_ends_for_ts(ts: Column, length: float, slide: float) -> Column:
     """Array of window ends (microseconds) of every window holding ``ts``."""
     S, L = F.lit(seconds_to_micros(slide)), F.lit(seconds_to_micros(length))

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodsense.functions.timegrid import seconds_to_micros
+from floodsense.functions.timegrid import seconds_to_micros, window_ends_micros
 
 INTERVAL_SECONDS = 3
 WINDOW_SECONDS = 30
@@ -135,16 +135,10 @@ def rollup_windows(
     figures from one parse (totals and window peaks) aggregate the events
     once into intervals and roll those up, instead of scanning twice.
     """
-    from floodsense.functions.timegrid import window_ends_micros
-
+    length_us = seconds_to_micros(length)
     start_us = F.unix_micros("window_start")
-    grain_s = (F.unix_micros("window_end") - start_us)
-    length_us, slide_us = seconds_to_micros(length), seconds_to_micros(slide)
-    first = start_us + grain_s
-    first = first + F.pmod(-first, F.lit(slide_us))
-    last = start_us + F.lit(length_us)
-    last = last - F.pmod(last, F.lit(slide_us))
-    ends = F.sequence(first, last, F.lit(slide_us))
+    grain_us = F.unix_micros("window_end") - start_us
+    ends = window_ends_micros(start_us, grain_us, length, slide)
     exploded = intervals.select(*keys, *sums, F.explode(ends).alias("_end"))
     rolled = exploded.groupBy("_end", *keys).agg(*[F.sum(c).alias(c) for c in sums])
     return rolled.select(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from floodsense.functions.parsing import EVENT_FIELDS, with_parse_result
 from floodsense.operators.detectors import Detector, windowed_detector
-from floodsense.sinks.suspects import read_suspect_folders, write_suspect_folders
+from floodsense.sinks.suspects import NO_MARKER, read_suspect_folders, write_suspect_folders
 from floodsense.sources import tables
 from floodsense.sources.topics import (
     ACCESS_TOPIC,
@@ -73,6 +73,52 @@ def run_detection(
     return DetectionOutputs(suspects_dir, quarantine)
 
 
+def detection_pipeline(
+    lines: DataFrame,
+    detector: Detector,
+    output_dir: str,
+    checkpoint_dir: str | None = None,
+    output_mode: str = "update",
+    trigger: dict | None = None,
+):
+    """The whole job on a table or a stream of lines: parse, quarantine, detect, sink.
+
+    A table runs ``run_detection`` once and returns its output folders. A
+    stream starts two checkpointed queries and returns them (Spark's own
+    ``StreamingQuery`` objects, to await or stop): the quarantine, and the
+    detector whose suspects of each micro-batch are written as one text
+    folder per batch (``suspects/tick=<batch id>``), replaced on retry.
+    ``output_mode`` must suit the detector: ``update`` or ``complete`` for
+    aggregations without a watermark, ``append`` with one.
+    """
+    if not lines.isStreaming:
+        return run_detection(lines, detector, output_dir)
+    if checkpoint_dir is None:
+        raise ValueError("a streaming detection needs a checkpoint folder")
+    from floodsense.streaming import detectors as sd
+
+    parsed = sd.parsed_lines(lines)
+    quarantine = sd.quarantine_stream(parsed, f"{output_dir}/quarantine", f"{checkpoint_dir}/quarantine", trigger)
+    keep = [c for c in parsed.columns if c not in (*EVENT_FIELDS, "reason", "line")]
+    events = parsed.filter(F.col("reason").isNull()).select(*keep, *EVENT_FIELDS)
+    suspects = detector(events)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.select("ip").distinct().withColumn("tick", F.lit(batch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .options(**NO_MARKER).partitionBy("tick").text(f"{output_dir}/suspects")
+        )
+
+    writer = (
+        suspects.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", f"{checkpoint_dir}/detector")
+        .foreachBatch(write)
+    )
+    detect = writer.trigger(**(trigger or {"availableNow": True})).start()
+    return quarantine, detect
+
+
 def batch_detection(spark: SparkSession, tables_dir: str, output_dir: str, limit: int = 40) -> DataFrame:
     """Lines, parse, windowed detector, text sink; returns the written (tick, ip) pairs."""
     lines = tables.log_lines(spark, tables_dir, ["file_path", "byte_offset", "line"])

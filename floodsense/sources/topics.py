@@ -191,11 +191,3 @@ def topic_events(records: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).select(
         "partition", "offset", "arrival", *EVENT_FIELDS
     )
-
-
-def topic_rejects(records: DataFrame) -> DataFrame:
-    """Records that do not parse: partition, offset, arrival, line and reason."""
-    parsed = with_record_parse(records)
-    return parsed.filter(F.col("reason").isNotNull()).select(
-        "partition", "offset", "arrival", "line", "reason"
-    )

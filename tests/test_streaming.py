@@ -111,3 +111,25 @@ def test_configured_setting_writes_and_reports(spark, scratch, kind):
         assert got == [(None, IP["A"], 5)]
     else:
         assert got == [(at(9), IP["A"], 4), (at(18), IP["A"], 4), (at(27), IP["A"], 4)]
+
+
+def test_detection_pipeline_runs_a_custom_detector_on_a_stream(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from floodsense.plans.detection_job import detection_pipeline
+    from floodsense.streaming.sources import log_file_stream
+
+    def busy_clients(events):
+        # a user-written rule: more than two requests in total
+        return events.groupBy("ip").agg(F.count(F.lit(1)).alias("n")).filter("n > 2")
+
+    glob = _land(spark, f"{scratch}/in", BATCHES)
+    out = f"{scratch}/out"
+    quarantine, detect = detection_pipeline(
+        log_file_stream(spark, glob), busy_clients, out, f"{scratch}/chk", output_mode="update"
+    )
+    quarantine.awaitTermination()
+    detect.awaitTermination()
+    got = sorted((r.tick, r.value) for r in spark.read.text(f"{out}/suspects").collect())
+    assert got == [(0, IP["A"]), (2, IP["B"]), (3, IP["A"])]
+    assert spark.read.parquet(f"{out}/quarantine").count() == len(BATCHES)
