@@ -35,6 +35,21 @@ REJECT_REASONS = (NO_MATCH, BAD_TIMESTAMP, BAD_NUMBER)
 EVENT_FIELDS = ("ip", "ts", "tz_offset", "request", "status", "bytes", "user_agent")
 
 
+# Literal pieces every match contains; a line lacking one cannot match, so
+# the regular expression is skipped for it.
+_REQUIRED_PIECES = (" - - [", ' "-" "')
+
+
+def first_match(line: Column) -> Column:
+    """The first match of the pattern in ``line``; '' when there is none."""
+    possible = F.lit(True)
+    for piece in _REQUIRED_PIECES:
+        possible = possible & line.contains(piece)
+    return F.when(possible, F.regexp_extract(line, ACCESS_LOG_PATTERN, 0)).otherwise(
+        F.when(line.isNotNull(), F.lit(""))
+    )
+
+
 # Groups of one match joined by line feeds. A line feed can never occur
 # inside a group: groups 1, 4 and 5 are digits and dots, and Java's "."
 # (groups 2, 3 and 6) does not match line terminators.
@@ -78,7 +93,7 @@ def parse_columns(line: Column) -> tuple[dict[str, Column], Column]:
     own match from position 0 follows the same backtracking path, so the
     groups are those of the first match in the line.
     """
-    return _fields(F.regexp_extract(line, ACCESS_LOG_PATTERN, 0))
+    return _fields(first_match(line))
 
 
 def with_parse_result(df: DataFrame, line_col: str = "line") -> DataFrame:
@@ -89,7 +104,7 @@ def with_parse_result(df: DataFrame, line_col: str = "line") -> DataFrame:
     later filter on ``reason`` is evaluated on the parsed row instead of
     being pushed down (and re-parsing) below the generator.
     """
-    staged = df.select("*", F.regexp_extract(F.col(line_col), ACCESS_LOG_PATTERN, 0).alias("_matched"))
+    staged = df.select("*", first_match(F.col(line_col)).alias("_matched"))
     staged = staged.select("*", _groups(F.col("_matched")).alias("_groups"))
     fields, reason = _fields(F.col("_matched"), F.col("_groups"))
     parsed = F.struct(*[expr.alias(name) for name, expr in fields.items()], reason.alias("reason"))

@@ -26,12 +26,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer splits than the cluster has cores.
 
     A small table stored as one Parquet row group is read by one task, and
-    parsing is CPU-bound, so it is redistributed round-robin. Inputs with
-    at least as many splits as cores (any large table) are left as they
-    are: no shuffle is added where the scan already runs in parallel.
+    parsing is CPU-bound (a few MB/s per core), so an input with fewer
+    than half as many splits as cores is redistributed round-robin. Larger
+    inputs already run wide and are left as they are: no shuffle is added
+    where the scan is parallel.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * 2 <= cores:
         return df.repartition(cores)
     return df
 
