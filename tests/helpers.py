@@ -27,6 +27,7 @@ def duck_rows(con, sql: str) -> Counter:
 
 def line(ip="209.112.9.34", time="25/May/2015:23:11:15 +0000", request="GET / HTTP/1.0",
          status="200", size="3557", agent="Mozilla/3.01 (compatible;)", referrer="-", user="-") -> str:
+    """A made-up access-log line for tests, in the accepted format unless a field is changed."""
     return f'{ip} - {user} [{time}] "{request}" {status} {size} "{referrer}" "{agent}"'
 
 
