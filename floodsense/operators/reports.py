@@ -20,7 +20,6 @@ from floodsense.operators.counts import (
     SLIDE_SECONDS,
     WINDOW_SECONDS,
     interval_counts,
-    lifetime_counts,
     lifetime_history,
     sliding_counts,
 )
