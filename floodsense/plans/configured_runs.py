@@ -47,6 +47,11 @@ class DetectorSetting:
     output_dir: str | None
     checkpoint_dir: str | None
 
+    @property
+    def trigger(self) -> dict:
+        """The micro-batch interval of a continuous deployment of this run."""
+        return {"processingTime": f"{self.batch_seconds or 3} seconds"}
+
     @property
     def time_col(self) -> str:
         return "arrival" if (self.clock or "event").strip().lower() == "arrival" else "ts"
@@ -83,7 +88,12 @@ def run_setting(
     folder: str | None = None,
     trigger: dict | None = None,
 ) -> DataFrame:
-    """Run one setting's stream and return its suspects with ``detector_id``."""
+    """Run one setting's stream until its input is drained; return its suspects.
+
+    ``trigger`` defaults to draining what is available; a continuous
+    deployment starts the same stream with ``setting.trigger`` (the
+    setting's batch interval) and leaves it running.
+    """
     out = (
         _under(base_dir, setting.output_dir)
         if setting.output_dir
