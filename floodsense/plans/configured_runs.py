@@ -90,9 +90,10 @@ def run_setting(
 ) -> DataFrame:
     """Run one setting's stream until its input is drained; return its suspects.
 
-    ``trigger`` defaults to draining what is available; a continuous
-    deployment starts the same stream with ``setting.trigger`` (the
-    setting's batch interval) and leaves it running.
+    ``trigger`` defaults to draining what is available. With a
+    processing-time trigger such as ``setting.trigger`` (the setting's
+    batch interval) the call blocks while the stream runs, as a
+    long-running job does, and returns once the stream is stopped.
     """
     out = (
         _under(base_dir, setting.output_dir)
