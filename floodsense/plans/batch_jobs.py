@@ -28,6 +28,7 @@ from floodsense.operators.detectors import (
 )
 from floodsense.sources import tables
 from floodsense.sources.numbering import number_lines as _number_lines
+from floodsense.sources.numbering import refuse_large_line_numbers
 from floodsense.sources.topics import (
     ACCESS_TOPIC,
     decode_records as _decode_records,
@@ -92,8 +93,8 @@ def clock_skew_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def number_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """0-based line numbers per log file, in byte-offset order."""
-    numbered = _number_lines(tables.log_lines(spark, tables_dir, LINE_COLUMNS))
+    """0-based line numbers per log file, in byte-offset order; numbers past 2^31 - 1 fail the job."""
+    numbered = refuse_large_line_numbers(_number_lines(tables.log_lines(spark, tables_dir, LINE_COLUMNS)))
     return numbered.select("file_path", "byte_offset", "line_no", "line")
 
 
