@@ -37,8 +37,10 @@ class DetectionOutputs:
 
 
 def _parsed_once(lines: DataFrame) -> DataFrame:
+    """Parse result to keep between two writes; the line text only where it was rejected."""
     keep = [c for c in lines.columns if c != "line"]
-    return with_parse_result(lines, "line").select(*keep, "line", *EVENT_FIELDS, "reason")
+    rejected_text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return with_parse_result(lines, "line").select(*keep, rejected_text, *EVENT_FIELDS, "reason")
 
 
 def run_detection(
