@@ -51,3 +51,13 @@ def duck_statement_conn(tables_dir):
     con.execute("SET TimeZone='UTC'")
     con.execute(f"CREATE VIEW log_lines AS SELECT * FROM '{tables_dir}/log_lines.parquet'")
     return con
+
+
+def test_load_writes_quarantine_and_rerun_replaces(spark, tables_dir, duck, scratch):
+    from floodsense.plans.detection_job import load_access_events
+
+    lines = tables.log_lines(spark, tables_dir, ["file_path", "byte_offset", "line"])
+    for _ in range(2):
+        events, quarantine = load_access_events(lines, f"{scratch}/events", f"{scratch}/quarantine")
+    assert rows(quarantine.select("file_path", "byte_offset", "line", "reason")) == duck_rows(duck, sql.REJECTED_LINES_SQL)
+    assert rows(events) == duck_rows(duck, sql.LOADED_EVENTS_SQL)
