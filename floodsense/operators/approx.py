@@ -77,13 +77,60 @@ def _partition_summaries(column: str, capacity: int):
             rows += len(values)
             batch_counts = values.value_counts(dropna=True)
             summary = _misra_gries(summary.add(batch_counts, fill_value=0).astype("int64"), capacity)
-        out = pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64")})
-        total = pd.DataFrame({"item": [None], "count": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
+        yield _summary_frame(summary, rows)
 
     return summarize
 
 
+def _summary_frame(summary: pd.Series, rows: int) -> pd.DataFrame:
+    """Counters plus one row with a null item carrying the number of rows seen."""
+    out = pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64")})
+    total = pd.DataFrame({"item": [None], "count": [int(rows)]})
+    return pd.concat([out, total], ignore_index=True)
+
+
+def _merged(batches: Iterator[pd.DataFrame], capacity: int) -> tuple[pd.Series, int] | None:
+    frames = list(batches)
+    if not frames:
+        return None
+    summaries = pd.concat(frames, ignore_index=True)
+    is_total = summaries["item"].isna()
+    rows = int(summaries.loc[is_total, "count"].sum())
+    counts = summaries.loc[~is_total].groupby("item")["count"].sum().astype("int64")
+    return _misra_gries(counts, capacity), rows
+
+
+def _merge_summaries(capacity: int):
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged = _merged(batches, capacity)
+        if merged is not None:
+            yield _summary_frame(*merged)
+
+    return merge
+
+
+def _report(capacity: int, share: float, error: float):
+    def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged = _merged(batches, capacity)
+        if merged is None or merged[1] == 0:
+            return
+        counts, rows = merged
+        hits = counts[counts >= (share - error) * rows]
+        yield pd.DataFrame({
+            "ip": hits.index.astype(object),
+            "est_requests": hits.values.astype("int64"),
+            "share": hits.values / rows,
+        })
+
+    return report
+
+
+# Most merge tasks between the per-task summaries and the final merge, and
+# how many task summaries one merge task takes at least.
+MERGE_FANIN = 256
+SUMMARIES_PER_MERGE = 64
+
+
 def heavy_hitters(
     events: DataFrame,
     share: float = 0.01,
@@ -94,27 +141,28 @@ def heavy_hitters(
 
     Each task keeps a Misra-Gries summary of at most ``ceil(1/error)``
     counters over its rows (Arrow batches, merged as they come) and emits
-    it together with its row count. Summaries are mergeable: summing them
-    per item and subtracting the next largest count once more keeps the
-    undercount of every item below ``error * N``. Items whose estimate
-    reaches ``(share - error) * N`` are reported, which includes every
-    item at or above ``share`` and none below ``share - error``.
+    it together with its row count. Summaries are mergeable: adding them
+    and subtracting the next largest count keeps the undercount of every
+    item below ``error * N``. They are merged in a tree -- up to
+    ``MERGE_FANIN`` merge tasks (when there are many task summaries), then
+    one final task that sees at most ``MERGE_FANIN * SUMMARIES_PER_MERGE``
+    summaries' worth of rows without the middle level, and at most
+    ``MERGE_FANIN * (ceil(1/error) + 1)`` rows with it.
+    Items whose estimate reaches ``(share - error) * N`` are reported,
+    which includes every item at or above ``share`` and none below
+    ``share - error``.
     """
     capacity = math.ceil(1 / error)
     summaries = events.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _partition_summaries(column, capacity), "item string, count long"
     )
-    # one merged table (row counts under the null item); the figures below
-    # read it through scalar subqueries that reuse its shuffle
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
-    total = merged.filter(F.col("item").isNull()).agg(F.sum("count")).scalar()
-    counters = merged.filter(F.col("item").isNotNull())
-    cut = counters.orderBy(F.desc("count")).limit(capacity + 1).agg(
-        F.when(F.count(F.lit(1)) > capacity, F.min("count")).otherwise(F.lit(0))
-    ).scalar()
-    estimates = counters.select("item", (F.col("count") - cut).alias("est"))
-    return estimates.filter(F.col("est") >= F.lit(share - error) * total).select(
-        F.col("item").alias(column),
-        F.col("est").cast("bigint").alias("est_requests"),
-        (F.col("est") / total).alias("share"),
+    tasks = summaries.rdd.getNumPartitions()
+    fanin = min(MERGE_FANIN, tasks // SUMMARIES_PER_MERGE)
+    merged = summaries
+    if fanin > 1:
+        merged = summaries.repartition(fanin).mapInPandas(
+            _merge_summaries(capacity), "item string, count long"
+        )
+    return merged.repartition(1).mapInPandas(
+        _report(capacity, share, error), f"{column} string, est_requests long, share double"
     )
