@@ -234,7 +234,13 @@ def decode_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return access_topic_events(spark, tables_dir)
+    """Events of the access topic, written with a quarantine of records that do not parse."""
+    from floodsense.plans.detection_job import load_topic_events
+    from floodsense.workspace import new_run_dir
+
+    root = new_run_dir(spark, "topic-events")
+    events, _ = load_topic_events(access_topic_records(spark, tables_dir), f"{root}/events", f"{root}/quarantine")
+    return events
 
 
 def topic_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

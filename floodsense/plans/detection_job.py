@@ -155,6 +155,28 @@ def load_access_events(
     return loaded, spark.read.parquet(quarantine_dir)
 
 
+def load_topic_events(records: DataFrame, events_dir: str, quarantine_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse delivered records once; write the events and a quarantine of the rest.
+
+    Null values and lines that do not parse go to the quarantine with their
+    reason. Both outputs are replaced on rerun.
+    """
+    from floodsense.sources.topics import with_record_parse
+
+    spark = records.sparkSession
+    parsed = with_record_parse(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.filter(F.col("reason").isNull()).select(
+            "partition", "offset", "arrival", *EVENT_FIELDS
+        ).write.mode("overwrite").parquet(events_dir)
+        parsed.filter(F.col("reason").isNotNull()).select(
+            "partition", "offset", "arrival", "line", "reason"
+        ).write.mode("overwrite").parquet(quarantine_dir)
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(events_dir), spark.read.parquet(quarantine_dir)
+
+
 def publish_log_files(
     lines: DataFrame,
     topic: str = ACCESS_TOPIC,

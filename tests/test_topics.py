@@ -94,3 +94,15 @@ def test_captured_copies_are_delivered_once(spark, tables_dir):
     delivered = read_topic(spark, "weblog.access", records=raw)
     assert delivered.count() == raw.select("partition", "offset").distinct().count()
     assert topic_events(delivered).select("partition", "offset").distinct().count() == topic_events(delivered).count()
+
+
+def test_topic_quarantine_holds_null_and_unparseable_records(spark, tables_dir, scratch):
+    from floodsense.plans.detection_job import load_topic_events
+
+    delivered = jobs.access_topic_records(spark, tables_dir)
+    events, quarantine = load_topic_events(delivered, f"{scratch}/events", f"{scratch}/quarantine")
+    assert events.count() + quarantine.count() == delivered.count()
+    reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
+    assert "no_match" in reasons and reasons <= {"no_match", "bad_timestamp", "bad_number", "null_value"}
+    nulls = delivered.filter(F.col("value").isNull()).count()
+    assert quarantine.filter(F.col("reason") == "null_value").count() == nulls
