@@ -23,12 +23,23 @@ from floodsense.operators.counts import (
     lifetime_history,
     sliding_counts,
 )
-from floodsense.operators.detectors import LIFETIME_LIMIT, WINDOWED_LIMIT, over_limit
+from floodsense.operators.detectors import LIFETIME_LIMIT, WINDOWED_LIMIT
 
 # Limits tried when calibrating the threshold: doubling from 5.
 SWEEP_LIMITS = (5, 10, 20, 40, 80, 160, 320, 640, 1280)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an aggregated intermediate to the checkpoint folder and read it back.
+
+    Reports that need a global figure (first and last tick) next to the
+    per-row data would otherwise evaluate the plan below twice, parsing the
+    log twice. The intermediate is already aggregated, so writing it costs
+    far less than a second parse, and it also cuts the lineage.
+    """
+    return df.checkpoint(eager=True)
+
+
 def _seconds(seconds: float):
     return F.make_dt_interval(secs=F.lit(seconds_to_micros(seconds) / 1_000_000))
 
@@ -45,7 +56,7 @@ def lifetime_suspect_history(
     tick up to the IP's next active interval (or the log's last tick). Only
     those segments are expanded, after filtering on the limit.
     """
-    history = lifetime_history(events, seconds)
+    history = materialize(lifetime_history(events, seconds))
     last_tick = history.agg(F.max("tick")).scalar()
     step = _seconds(seconds)
     by_ip = Window.partitionBy("ip").orderBy("tick")
@@ -66,19 +77,21 @@ def attack_status_lifetime(
 ) -> DataFrame:
     """At every tick, how many IPs' running totals exceed ``limit``.
 
-    Each IP crosses the limit once, at one tick. The number of suspects at
-    a tick is the running sum of crossings over the full tick grid.
+    Each IP crosses the limit once, at one tick. The crossings per active
+    tick (a table bounded by the time span) are materialized; the number of
+    suspects at a tick is their running sum over the full tick grid.
     """
     history = lifetime_history(events, seconds)
-    bounds = history.agg(F.min("tick").alias("first"), F.max("tick").alias("last"))
-    grid = tick_grid(bounds, "first", "last", seconds)
-    crossings = (
-        history.filter(F.col("requests") > F.lit(limit))
-        .groupBy("ip").agg(F.min("tick").alias("tick"))
-        .groupBy("tick").agg(F.count(F.lit(1)).alias("crossed"))
+    by_ip = Window.partitionBy("ip").orderBy("tick")
+    crossing = (F.col("requests") > limit) & F.coalesce(F.lag("requests").over(by_ip) <= limit, F.lit(True))
+    per_tick = materialize(
+        history.withColumn("_crossing", crossing)
+        .groupBy("tick").agg(F.count_if("_crossing").alias("crossed"))
     )
-    per_tick = grid.join(crossings, "tick", "left").fillna(0, ["crossed"])
-    return running_sum_by_time(per_tick, "tick", "crossed", "suspects").select(
+    bounds = per_tick.agg(F.min("tick").alias("first"), F.max("tick").alias("last"))
+    grid = tick_grid(bounds, "first", "last", seconds)
+    per_grid_tick = grid.join(per_tick, "tick", "left").fillna(0, ["crossed"])
+    return running_sum_by_time(per_grid_tick, "tick", "crossed", "suspects").select(
         "tick", F.col("suspects").cast("bigint").alias("suspects"),
         (F.col("suspects") > 0).alias("under_attack"),
     )
@@ -90,15 +103,18 @@ def attack_status_windowed(
     length: float = WINDOW_SECONDS,
     slide: float = SLIDE_SECONDS,
 ) -> DataFrame:
-    """At every window end, how many IPs exceed ``limit``, silent ticks included."""
-    counts = sliding_counts(events, length, slide)
-    bounds = counts.agg(F.min("window_end").alias("first"), F.max("window_end").alias("last"))
-    grid = tick_grid(bounds, "first", "last", slide, out_col="window_end")
-    flagged = (
-        over_limit(counts, limit)
-        .groupBy("window_end").agg(F.count(F.lit(1)).alias("suspects"))
+    """At every window end, how many IPs exceed ``limit``, silent ticks included.
+
+    The per-window suspect counts (one row per window with events) are
+    materialized; the tick grid spans their first to last window.
+    """
+    per_window = materialize(
+        sliding_counts(events, length, slide)
+        .groupBy("window_end").agg(F.count_if(F.col("requests") > limit).alias("suspects"))
     )
-    return grid.join(flagged, "window_end", "left").select(
+    bounds = per_window.agg(F.min("window_end").alias("first"), F.max("window_end").alias("last"))
+    grid = tick_grid(bounds, "first", "last", slide, out_col="window_end")
+    return grid.join(per_window, "window_end", "left").select(
         "window_end",
         F.coalesce("suspects", F.lit(0)).cast("bigint").alias("suspects"),
         F.coalesce(F.col("suspects") > 0, F.lit(False)).alias("under_attack"),
