@@ -84,3 +84,18 @@ def test_episodes_join_consecutive_windows(spark):
     got = sorted((r.episode_start, r.episode_end, r.windows, r.peak_requests)
                  for r in reports.suspect_episodes(suspects).collect())
     assert got == [(at(-21), at(27), 3, 7), (at(24), at(63), 2, 9)]
+
+
+def test_limit_zero_flags_every_client_and_limit_one_none(spark):
+    from floodsense import parse_access_log
+
+    # made-up lines: three clients, one agent holding braces and semicolons
+    texts = [
+        line(ip="198.18.0.1", agent="Mozilla/4.0 (compatible; MSIE 6.0)"),
+        line(ip="198.18.0.2", agent="Mozilla/4.0 (compatible; {0F1E2D3C-AAAA-BBBB-CCCC-123456789ABC})"),
+        line(ip="198.18.0.3"),
+    ]
+    events = parse_access_log(spark.createDataFrame([(t,) for t in texts], "line STRING"))
+    assert {r.user_agent for r in events.collect()} >= {"Mozilla/4.0 (compatible; {0F1E2D3C-AAAA-BBBB-CCCC-123456789ABC})"}
+    assert {r.ip for r in detect_lifetime(events, 0).collect()} == {"198.18.0.1", "198.18.0.2", "198.18.0.3"}
+    assert detect_lifetime(events, 1).count() == 0
