@@ -177,6 +177,29 @@ def load_topic_events(records: DataFrame, events_dir: str, quarantine_dir: str)
     return spark.read.parquet(events_dir), spark.read.parquet(quarantine_dir)
 
 
+def publish_text_files(
+    spark: SparkSession,
+    paths: str | list[str],
+    topic: str = ACCESS_TOPIC,
+    kafka_options: dict[str, str] | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Publish raw log files line by line, keyed by each line's number in its file."""
+    from floodsense.sources.logfiles import read_log_files
+    from floodsense.sources.numbering import number_file_lines, refuse_large_line_numbers
+    from floodsense.sources.topics import encode_lines
+
+    numbered = refuse_large_line_numbers(number_file_lines(read_log_files(spark, paths)))
+    records = encode_lines(numbered, topic)
+    if kafka_options is not None:
+        publish_to_kafka(records, kafka_options)
+        return records
+    if folder is None:
+        raise ValueError("give kafka_options or folder")
+    publish_to_folder(records, folder)
+    return spark.read.schema(RECORD_SCHEMA).parquet(folder).select("topic", "key", "value")
+
+
 def publish_log_files(
     lines: DataFrame,
     topic: str = ACCESS_TOPIC,

@@ -59,3 +59,29 @@ def refuse_large_line_numbers(numbered: DataFrame, limit: int = MAX_LINE_NO) ->
             F.raise_error(F.format_string("line number %d exceeds %d", F.col("line_no"), F.lit(limit))),
         ).otherwise(F.lit(True))
     )
+
+
+def number_file_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` to lines read from raw text files, in file order.
+
+    ``lines`` comes from ``read_log_files`` (``file_path``, ``split_start``,
+    ``line``), whose rows carry no byte offset. Inside one task rows are
+    read in file order, so ``monotonically_increasing_id`` ranks the lines
+    of a split; the line counts of the file's earlier splits (a small
+    table, one row per split) give each split's first number. A split is
+    at most ``spark.sql.files.maxPartitionBytes``, which bounds every window
+    partition.
+    """
+    with_order = lines.withColumn("_read", F.monotonically_increasing_id())
+    in_split = Window.partitionBy("file_path", "split_start").orderBy("_read")
+    ranked = with_order.withColumn("_rank", F.row_number().over(in_split) - 1)
+    split_sizes = lines.groupBy("file_path", "split_start").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    bases = split_sizes.select(
+        "file_path", "split_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base")
+    )
+    return (
+        ranked.join(bases, ["file_path", "split_start"])
+        .withColumn("line_no", (F.col("_base") + F.col("_rank")).cast("bigint"))
+        .drop("_read", "_rank", "_base")
+    )
