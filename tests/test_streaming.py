@@ -133,3 +133,19 @@ def test_detection_pipeline_runs_a_custom_detector_on_a_stream(spark, scratch):
     got = sorted((r.tick, r.value) for r in spark.read.text(f"{out}/suspects").collect())
     assert got == [(0, IP["A"]), (2, IP["B"]), (3, IP["A"])]
     assert spark.read.parquet(f"{out}/quarantine").count() == len(BATCHES)
+
+
+def test_lifetime_detection_over_raw_text_files(spark, scratch):
+    local = _local(scratch)
+    folder = os.path.join(local, "text")
+    os.makedirs(folder, exist_ok=True)
+    for i, batch in enumerate(BATCHES):
+        path = os.path.join(folder, f"access-{i:03d}.log")
+        with open(path, "w", newline="") as f:
+            f.write("\r\n".join(line(ip=IP[k], time=_stamp(s)) for k, s in batch) + "\r\n\ngarbage\n")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = {(r.ip, r.requests) for r in jobs.lifetime_line_detection(
+        spark, f"{scratch}/text", f"{scratch}/out", f"{scratch}/chk", limit=2, fmt="text").collect()}
+    assert got == {(IP["A"], 4), (IP["B"], 3)}
+    quarantine = spark.read.parquet(f"{scratch}/out/quarantine")
+    assert quarantine.count() == 2 * len(BATCHES)
