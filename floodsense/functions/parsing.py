@@ -60,13 +60,23 @@ def _groups(matched: Column) -> Column:
     return F.split(F.regexp_replace(matched, ACCESS_LOG_PATTERN, _JOINED_GROUPS), "\n")
 
 
-def _fields(matched: Column, groups: Column | None = None) -> tuple[dict[str, Column], Column]:
+def _typed(groups: Column) -> dict[str, Column]:
+    return {
+        "ts": F.try_to_timestamp(F.get(groups, 1), F.lit(ACCESS_LOG_TIME_FORMAT)),
+        "status": F.get(groups, 3).try_cast("int"),
+        "size": F.get(groups, 4).try_cast("bigint"),
+    }
+
+
+def _fields(
+    matched: Column, groups: Column | None = None, typed: dict[str, Column] | None = None
+) -> tuple[dict[str, Column], Column]:
     if groups is None:
         groups = _groups(matched)
+    if typed is None:
+        typed = _typed(groups)
     time_text = F.get(groups, 1)
-    ts = F.try_to_timestamp(time_text, F.lit(ACCESS_LOG_TIME_FORMAT))
-    status = F.get(groups, 3).try_cast("int")
-    size = F.get(groups, 4).try_cast("bigint")
+    ts, status, size = typed["ts"], typed["status"], typed["size"]
     fields = {
         "ip": F.get(groups, 0),
         "ts": ts,
@@ -99,14 +109,17 @@ def parse_columns(line: Column) -> tuple[dict[str, Column], Column]:
 def with_parse_result(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the event fields and a ``reason`` column (null for valid lines).
 
-    The match is computed in its own projection and the fields are
-    produced by a generator over it, so each line is matched once and a
+    The match, its groups and the typed time and numbers are computed in
+    projections of their own and the fields are produced by a generator
+    over them, so each piece is evaluated once per line and a
     later filter on ``reason`` is evaluated on the parsed row instead of
     being pushed down (and re-parsing) below the generator.
     """
     staged = df.select("*", first_match(F.col(line_col)).alias("_matched"))
     staged = staged.select("*", _groups(F.col("_matched")).alias("_groups"))
-    fields, reason = _fields(F.col("_matched"), F.col("_groups"))
+    staged = staged.select("*", *[e.alias(f"_{n}") for n, e in _typed(F.col("_groups")).items()])
+    typed = {n: F.col(f"_{n}") for n in ("ts", "status", "size")}
+    fields, reason = _fields(F.col("_matched"), F.col("_groups"), typed)
     parsed = F.struct(*[expr.alias(name) for name, expr in fields.items()], reason.alias("reason"))
     return staged.select(*df.columns, F.inline(F.array(parsed)))
 
