@@ -99,3 +99,16 @@ def test_limit_zero_flags_every_client_and_limit_one_none(spark):
     assert {r.user_agent for r in events.collect()} >= {"Mozilla/4.0 (compatible; {0F1E2D3C-AAAA-BBBB-CCCC-123456789ABC})"}
     assert {r.ip for r in detect_lifetime(events, 0).collect()} == {"198.18.0.1", "198.18.0.2", "198.18.0.3"}
     assert detect_lifetime(events, 1).count() == 0
+
+
+def test_comparison_and_sweep_laws(spark, tables_dir):
+    from floodsense.plans import batch_jobs
+
+    for r in batch_jobs.detector_comparison_job(spark, tables_dir).collect():
+        assert r.flagged_lifetime or not r.flagged_windowed
+        assert r.peak_window_requests <= r.lifetime_requests
+    sweep = sorted(batch_jobs.limit_sweep_job(spark, tables_dir).collect(), key=lambda r: r.request_limit)
+    for lower, higher in zip(sweep, sweep[1:]):
+        assert higher.windowed_rows <= lower.windowed_rows
+        assert higher.windowed_ips <= lower.windowed_ips
+        assert higher.lifetime_ips <= lower.lifetime_ips
