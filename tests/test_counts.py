@@ -112,3 +112,20 @@ def test_comparison_and_sweep_laws(spark, tables_dir):
         assert higher.windowed_rows <= lower.windowed_rows
         assert higher.windowed_ips <= lower.windowed_ips
         assert higher.lifetime_ips <= lower.lifetime_ips
+
+
+def test_lifetime_status_never_falls_and_suspects_stay(spark, tables_dir):
+    from collections import defaultdict
+
+    from floodsense.plans import batch_jobs
+
+    status = sorted(batch_jobs.attack_status_lifetime_job(spark, tables_dir).collect(), key=lambda r: r.tick)
+    assert all(a.suspects <= b.suspects for a, b in zip(status, status[1:]))
+    last_tick = status[-1].tick
+    ticks = defaultdict(list)
+    for r in batch_jobs.lifetime_suspect_history_job(spark, tables_dir).collect():
+        ticks[r.ip].append((r.tick, r.requests))
+    for ip, seen in ticks.items():
+        seen.sort()
+        assert seen[-1][0] == last_tick
+        assert all((b[0] - a[0]).total_seconds() == 3 and a[1] <= b[1] for a, b in zip(seen, seen[1:]))
