@@ -4,10 +4,10 @@ A log file can be very large (one busy host may hold a third of all lines),
 so lines are never gathered per file. Instead each file is cut into blocks
 of ``block_bytes`` by byte offset:
 
-1. lines are deduplicated on (file, offset) -- re-read copies are one line;
-2. each line is ranked inside its (file, block) by a partitioned window,
-   which holds at most one block's lines in a task;
-3. the small table of per-block line counts is summed cumulatively per
+1. each line is ranked inside its (file, block) by a partitioned window
+   (a dense rank, so re-read copies of a line share its number), which
+   holds at most one block's lines in a task, and one copy is kept;
+2. the small table of per-block line counts is summed cumulatively per
    file, and the block's starting number is joined back.
 
 The join is on (file, block), the same key the ranking window is
@@ -33,14 +33,21 @@ def number_lines(
 ) -> DataFrame:
     """Add ``line_no``: the number of distinct smaller offsets in the same file.
 
-    Input rows that repeat a (file, offset) pair are one line; the first
-    copy is kept. Other columns are carried along.
+    Input rows that repeat a (file, offset) pair are one line; one copy is
+    kept. Other columns are carried along. The lines are shuffled once, by
+    (file, block): the dense rank inside the block, the choice of one copy
+    and the block's size are all computed on that partitioning.
     """
-    distinct_lines = lines.dropDuplicates([file_col, offset_col])
-    blocked = distinct_lines.withColumn("_block", F.floor(F.col(offset_col) / F.lit(block_bytes)))
+    blocked = lines.withColumn("_block", F.floor(F.col(offset_col) / F.lit(block_bytes)))
     in_block = Window.partitionBy(file_col, "_block").orderBy(offset_col)
-    ranked = blocked.withColumn("_rank", F.row_number().over(in_block) - 1)
-    block_sizes = blocked.groupBy(file_col, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    same_line = Window.partitionBy(file_col, "_block", offset_col).orderBy(offset_col)
+    ranked = (
+        blocked.withColumn("_rank", F.dense_rank().over(in_block) - 1)
+        .withColumn("_copy", F.row_number().over(same_line))
+        .filter(F.col("_copy") == 1)
+        .drop("_copy")
+    )
+    block_sizes = ranked.groupBy(file_col, "_block").agg((F.max("_rank") + 1).alias("_n"))
     earlier = Window.partitionBy(file_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     bases = block_sizes.select(
         file_col, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base")
