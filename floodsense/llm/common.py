@@ -53,6 +53,32 @@ def add_columns(
     return source.mapInArrow(run, result)
 
 
+def row_key() -> Column:
+    """Tells rows of (doc_id, text) apart: rows that share an id share it only if they are equal."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+
+
+def drop_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``unwanted`` names by doc_id and row (its ``row_key``)."""
+    gone = unwanted.select(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).distinct()
+    same = (F.col("_key") == F.col("_row")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return docs.withColumn("_key", row_key()).join(gone, same, "left_anti").select(*docs.columns)
+
+
+class WordCodes(dict):
+    """Remembers what ``compute`` gives for each word, up to a bounded number of words."""
+
+    def __init__(self, compute: Callable[[str], object], most: int = 400_000):
+        super().__init__()
+        self.compute, self.most = compute, most
+
+    def __missing__(self, word: str):
+        if len(self) >= self.most:
+            self.clear()
+        code = self[word] = self.compute(word)
+        return code
+
+
 def spans_text(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas in the array's order."""
     return F.array_join(

@@ -27,7 +27,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodsense.llm.common import count_kind, read, spans_text, stage
+from floodsense.llm.common import count_kind, read, row_key, spans_text, stage
 
 
 class Rule(NamedTuple):
@@ -126,8 +126,7 @@ def trigram_query(pattern: str) -> Query:
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """Adds the key that tells rows apart: two rows share it only if they are equal."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.withColumns({"_text": text, "_row": F.xxhash64("doc_id", text)})
+    return docs.withColumns({"_text": F.coalesce("text", F.lit("")), "_row": row_key()})
 
 
 def trigram_index(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
