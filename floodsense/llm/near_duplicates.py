@@ -9,9 +9,10 @@ band become candidates, and every link is confirmed on the full sets.
 
 Groups of copies may be huge, so pairs inside a bucket are not listed. Each
 member is first compared with one member of its bucket. Documents linked so far
-share a label, and only buckets that still hold several labels go on: with
-other members to compare with while many are open, and at last with every
-remaining pair of different labels. No link between groups is lost, while a
+share a label, and only buckets that still hold several labels go on. There,
+documents too many of whose shingles occur nowhere else can link with nothing
+and leave. The others meet another member while many are open, and at last every
+remaining mate of a different label. No link between groups is lost, while a
 bucket of alike documents costs one comparison for each.
 
 Null and empty texts have no shingles and link with nothing. Rows that repeat
@@ -37,7 +38,7 @@ COORDINATES = 128
 BAND = 4
 #: Comparing all that is open waits until it takes at most so many pairs for each document.
 OPEN_PAIRS = 4
-MOST_TURNS = 8
+MOST_TURNS = 3
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -189,6 +190,32 @@ def _open_buckets(members: DataFrame, labels: DataFrame | None, turn: int) -> Da
     return labelled.join(mixed, F.col("bucket") == F.col("_bucket")).drop("_bucket")
 
 
+def _unlinkable(opened: DataFrame, texts: DataFrame) -> DataFrame:
+    """(_id) of open documents that share too few shingles with all others together.
+
+    A link needs LEAST hundredths of the document's own shingles in one other
+    document. An id with several texts is left alone.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes(_word_code)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                found = [shingles(text.as_py() or "", codes) for text in part.column(1)]
+                owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
+                values = np.concatenate(found).view(np.int64)
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), pa.array(values)], ["id", "shingle"])
+
+    sizes = opened.groupBy(F.col("id").alias("_id")).agg(F.max("size").alias("size"))
+    mine = texts.join(sizes.select("_id"), F.col("id") == F.col("_id"), "left_semi").mapInArrow(run, "id long, shingle long")
+    once = mine.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+    own = once.groupBy("id").agg(F.count("*").alias("own"))
+    several = texts.groupBy(F.col("id").alias("_other")).count().where("count > 1")
+    few = own.join(sizes, F.col("id") == F.col("_id")).where(100 * (F.col("size") - F.col("own")) < LEAST * F.col("size"))
+    return few.join(several, F.col("_id") == F.col("_other"), "left_anti").select("_id")
+
+
 def link_documents(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """(id, label) of linked sets. ``sets`` has id, size and bands, ``texts`` has id and text."""
     thrown = sets.select(F.explode("bands").alias("bucket"), "id", "size")
@@ -201,6 +228,9 @@ def link_documents(sets: DataFrame, texts: DataFrame) -> DataFrame:
     links, labels = None, None
     for turn in range(MOST_TURNS + 1):
         opened = stage(_open_buckets(members, labels, turn), "open")
+        if turn == 1:
+            members = stage(members.join(_unlinkable(opened, texts), F.col("id") == F.col("_id"), "left_anti"), "buckets")
+            opened = stage(_open_buckets(members, labels, turn), "open")
         others = opened.where("label != main")
         pending = others.agg(F.sum("all")).first()[0] or 0
         if not pending:
