@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodsense.functions.addresses import is_ipv4, subnet24
@@ -27,6 +27,11 @@ UPTICK_MIN_REQUESTS = 30
 UPTICK_BASELINE_INTERVALS = 100
 
 
+def total_bytes() -> Column:
+    """Sum of the response sizes; null where it exceeds 64 bits."""
+    return F.sum(F.col("bytes").cast("decimal(38,0)")).try_cast("bigint")
+
+
 def _server_error(status):
     return (status >= 500) & (status <= 599)
 
@@ -42,7 +47,7 @@ def interval_totals(events: DataFrame, seconds: float = INTERVAL_SECONDS) -> Dat
         {
             "distinct_ips": F.count_distinct("ip"),
             "server_errors": F.count_if(_server_error(F.col("status"))),
-            "bytes_sent": F.sum("bytes"),
+            "bytes_sent": total_bytes(),
         },
     )
     return counts.select("window_start", "requests", "distinct_ips", "server_errors", "bytes_sent")
@@ -58,7 +63,7 @@ def hourly_summary(events: DataFrame) -> DataFrame:
         F.count_distinct("ip").alias("distinct_ips"),
         F.count_if(_client_error(F.col("status"))).alias("client_errors"),
         F.count_if(_server_error(F.col("status"))).alias("server_errors"),
-        F.sum("bytes").alias("bytes_sent"),
+        total_bytes().alias("bytes_sent"),
     )
 
 

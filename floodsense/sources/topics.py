@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,7 +105,9 @@ def publish_to_folder(records: DataFrame, folder: str, partitions: int = 10) ->
         base = spark.read.schema(RECORD_SCHEMA).parquet(folder).agg(
             F.coalesce(F.max("offset") + 1, F.lit(0))
         ).scalar()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         base = F.lit(0)
     records.select(
         "key",
