@@ -9,11 +9,12 @@ band become candidates, and every link is confirmed on the full sets.
 
 Groups of copies may be huge, so pairs inside a bucket are not listed. Each
 member is first compared with one member of its bucket. Documents linked so far
-share a label, and only buckets that still hold several labels go on. There,
-documents too many of whose shingles occur nowhere else can link with nothing
-and leave. The others meet another member while many are open, and at last every
-remaining mate of a different label. No link between groups is lost, while a
-bucket of alike documents costs one comparison for each.
+share a label, and only documents in buckets that still hold several labels go
+on. Similar sets must meet early when both are ordered by how common their
+shingles are, rarest first, so the rest is joined on its rarest shingles alone,
+and only pairs whose remaining shingles suffice for a link are confirmed. No link
+between groups is lost, while a bucket of alike documents costs one comparison
+for each.
 
 Null and empty texts have no shingles and link with nothing. Rows that repeat
 an id count as one document, linked with what any of its texts is linked with.
@@ -36,9 +37,10 @@ SHINGLE = 4
 LEAST = 80
 COORDINATES = 128
 BAND = 4
-#: Comparing all that is open waits until it takes at most so many pairs for each document.
-OPEN_PAIRS = 4
-MOST_TURNS = 3
+#: Turns of comparing each member of a bucket with one other.
+TURNS = 1
+#: Shingles are counted in so many slots (a power of two), whatever the input's size.
+SLOT_BITS = 20
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -164,7 +166,7 @@ def components(links: DataFrame) -> DataFrame:
 
 def _open_buckets(members: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
     """Members (bucket, id, size, label) of buckets with several labels, with the
-    bucket's chosen member (head, head_label), its commonest label and its open pairs."""
+    bucket's chosen member (head, head_label) and its commonest label."""
     if labels is None:
         labelled = members.withColumn("label", F.col("id"))
     else:
@@ -181,77 +183,107 @@ def _open_buckets(members: DataFrame, labels: DataFrame | None, turn: int) -> Da
         F.sum("n").alias("all"), F.max(F.struct("n", "label")).alias("main"), F.min("head").alias("head")
     )
     mixed = per_bucket.where(F.col("all") > F.col("main.n")).select(
-        "_bucket",
-        F.col("head.id").alias("head"),
-        F.col("head.label").alias("head_label"),
-        F.col("main.label").alias("main"),
-        F.col("all"),
+        "_bucket", F.col("head.id").alias("head"), F.col("head.label").alias("head_label"), F.col("main.label").alias("main")
     )
     return labelled.join(mixed, F.col("bucket") == F.col("_bucket")).drop("_bucket")
 
 
-def _unlinkable(opened: DataFrame, texts: DataFrame) -> DataFrame:
-    """(_id) of open documents that share too few shingles with all others together.
+def _slots(elements: np.ndarray) -> np.ndarray:
+    return (elements >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
-    A link needs LEAST hundredths of the document's own shingles in one other
-    document. An id with several texts is left alone.
+
+def _slot_counts(texts: DataFrame) -> np.ndarray:
+    """How many texts have a shingle in each slot; a table of fixed size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes(_word_code)
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(counts, _slots(shingles(text.as_py() or "", codes)), 1)
+        used = np.flatnonzero(counts)
+        for start in range(0, len(used), 50_000):
+            part = used[start : start + 50_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], ["slot", "n"])
+
+    table = texts.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
+    return counts
+
+
+def _rarest_shingles(texts: DataFrame) -> DataFrame:
+    """(id, label, outside, shingle, size, rest) for the shingles by which similar texts must meet.
+
+    With shingles in one common order, two sets that are similar enough have
+    their first common one among the first hundredths beyond LEAST of each.
+    ``rest`` counts the set's shingles from there on: no more can be common.
     """
+    counts = texts.sparkSession.sparkContext.broadcast(_slot_counts(texts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes(_word_code)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = [shingles(text.as_py() or "", codes) for text in part.column(1)]
-                owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
-                values = np.concatenate(found).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), pa.array(values)], ["id", "shingle"])
-
-    sizes = opened.groupBy(F.col("id").alias("_id")).agg(F.max("size").alias("size"))
-    mine = texts.join(sizes.select("_id"), F.col("id") == F.col("_id"), "left_semi").mapInArrow(run, "id long, shingle long")
-    once = mine.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
-    own = once.groupBy("id").agg(F.count("*").alias("own"))
-    several = texts.groupBy(F.col("id").alias("_other")).count().where("count > 1")
-    few = own.join(sizes, F.col("id") == F.col("_id")).where(100 * (F.col("size") - F.col("own")) < LEAST * F.col("size"))
-    return few.join(several, F.col("_id") == F.col("_other"), "left_anti").select("_id")
+                first, sizes = [], []
+                for text in part.column(3):
+                    found = shingles(text.as_py() or "", codes)
+                    ordered = found[np.lexsort((found, counts.value[_slots(found)]))]
+                    sizes.append(len(found))
+                    first.append(ordered[: len(found) - -(-LEAST * len(found) // 100) + 1])
+                lengths = [len(x) for x in first]
+                owner = np.repeat(np.arange(len(first)), lengths)
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                size = np.array(sizes, np.int64)[owner]
+                columns = [c.take(pa.array(owner)) for c in part.columns[:3]]
+                added = [np.concatenate(first).view(np.int64), size, size - place]
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, *map(pa.array, added)], ["id", "label", "outside", "shingle", "size", "rest"]
+                )
+
+    schema = "id long, label long, outside boolean, shingle long, size long, rest long"
+    return texts.select("id", "label", "outside", "text").mapInArrow(run, schema)
+
+
+def _remaining_pairs(opened: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of open documents with different labels that may be similar enough.
+
+    In each bucket one of the two is outside the commonest label.
+    """
+    each = opened.groupBy(F.col("id").alias("_id")).agg(
+        F.first("label").alias("label"), F.max(F.col("label") != F.col("main")).alias("outside")
+    )
+    rare = stage(_rarest_shingles(stage(texts.join(each, F.col("id") == F.col("_id")).drop("_id"), "open")), "rarest")
+    mate = rare.select("shingle", *(F.col(c).alias(f"mate_{c}") for c in ("id", "label", "size", "rest")))
+    enough = (100 + LEAST) * F.least("rest", "mate_rest") >= LEAST * (F.col("size") + F.col("mate_size"))
+    pairs = rare.where("outside").join(mate, "shingle").where((F.col("label") != F.col("mate_label")) & enough)
+    return pairs.select(F.greatest("id", "mate_id").alias("a"), F.least("id", "mate_id").alias("b"))
 
 
 def link_documents(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """(id, label) of linked sets. ``sets`` has id, size and bands, ``texts`` has id and text."""
     thrown = sets.select(F.explode("bands").alias("bucket"), "id", "size")
-    shared = thrown.groupBy(F.col("bucket").alias("_bucket")).count().where("count > 1")
-    members = stage(thrown.join(shared, F.col("bucket") == F.col("_bucket")).select("bucket", "id", "size"), "buckets")
+    several = thrown.groupBy(F.col("bucket").alias("_bucket")).count().where("count > 1")
+    members = stage(thrown.join(several, F.col("bucket") == F.col("_bucket")).select("bucket", "id", "size"), "buckets")
     wanted = members.select(F.col("id").alias("_id")).distinct()
     texts = stage(texts.join(wanted, F.col("id") == F.col("_id"), "left_semi"), "texts")
-    count = members.select("id").distinct().count()
 
     links, labels = None, None
-    for turn in range(MOST_TURNS + 1):
+    for turn in range(TURNS + 1):
         opened = stage(_open_buckets(members, labels, turn), "open")
-        if turn == 1:
-            members = stage(members.join(_unlinkable(opened, texts), F.col("id") == F.col("_id"), "left_anti"), "buckets")
-            opened = stage(_open_buckets(members, labels, turn), "open")
-        others = opened.where("label != main")
-        pending = others.agg(F.sum("all")).first()[0] or 0
-        if not pending:
+        if opened.isEmpty():
             break
-        last = turn == MOST_TURNS or pending <= OPEN_PAIRS * count and turn > 0
-        if last:
-            mate = opened.select(
-                "bucket", F.col("id").alias("mate"), F.col("size").alias("mate_size"), F.col("label").alias("mate_label")
-            )
-            pairs = others.join(mate, "bucket").where("label != mate_label").select("id", "mate", "size", "mate_size")
-        else:
+        if turn < TURNS:
             sized = opened.where("id = head").select("bucket", F.col("size").alias("mate_size"))
-            pairs = opened.where("label != head_label").join(sized, "bucket")
-            pairs = pairs.select("id", F.col("head").alias("mate"), "size", "mate_size")
-        alike = 100 * F.least("size", "mate_size") >= LEAST * F.greatest("size", "mate_size")
-        pairs = pairs.where(alike).select(F.greatest("id", "mate").alias("a"), F.least("id", "mate").alias("b"))
+            alike = 100 * F.least("size", "mate_size") >= LEAST * F.greatest("size", "mate_size")
+            pairs = opened.where("label != head_label").join(sized, "bucket").where(alike)
+            pairs = pairs.select(F.greatest("id", "head").alias("a"), F.least("id", "head").alias("b"))
+        else:
+            pairs = _remaining_pairs(opened, texts)
         found = stage(_confirm(pairs.distinct(), texts), "confirmed")
         links = found if links is None else links.union(found)
         labels = components(links)
-        if last:
-            break
     if labels is None:
         return members.select("id", F.col("id").alias("label")).limit(0)
     return labels
