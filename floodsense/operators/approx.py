@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,78 +58,6 @@ def approx_window_count_quantiles(
     ).select(F.col("q").cast("double"), F.col("value").cast("bigint"))
 
 
-def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters: subtract the next largest count."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _partition_summaries(column: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch[column]
-            rows += len(values)
-            batch_counts = values.value_counts(dropna=True)
-            summary = _misra_gries(summary.add(batch_counts, fill_value=0).astype("int64"), capacity)
-        yield _summary_frame(summary, rows)
-
-    return summarize
-
-
-def _summary_frame(summary: pd.Series, rows: int) -> pd.DataFrame:
-    """Counters plus one row with a null item carrying the number of rows seen."""
-    out = pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64")})
-    total = pd.DataFrame({"item": [None], "count": [int(rows)]})
-    return pd.concat([out, total], ignore_index=True)
-
-
-def _merged(batches: Iterator[pd.DataFrame], capacity: int) -> tuple[pd.Series, int] | None:
-    frames = list(batches)
-    if not frames:
-        return None
-    summaries = pd.concat(frames, ignore_index=True)
-    is_total = summaries["item"].isna()
-    rows = int(summaries.loc[is_total, "count"].sum())
-    counts = summaries.loc[~is_total].groupby("item")["count"].sum().astype("int64")
-    return _misra_gries(counts, capacity), rows
-
-
-def _merge_summaries(capacity: int):
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merged = _merged(batches, capacity)
-        if merged is not None:
-            yield _summary_frame(*merged)
-
-    return merge
-
-
-def _report(capacity: int, share: float, error: float):
-    def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merged = _merged(batches, capacity)
-        if merged is None or merged[1] == 0:
-            return
-        counts, rows = merged
-        hits = counts[counts >= (share - error) * rows]
-        yield pd.DataFrame({
-            "ip": hits.index.astype(object),
-            "est_requests": hits.values.astype("int64"),
-            "share": hits.values / rows,
-        })
-
-    return report
-
-
-# Most merge tasks between the per-task summaries and the final merge, and
-# how many task summaries one merge task takes at least.
-MERGE_FANIN = 256
-SUMMARIES_PER_MERGE = 64
-
-
 def heavy_hitters(
     events: DataFrame,
     share: float = 0.01,
@@ -139,30 +66,13 @@ def heavy_hitters(
 ) -> DataFrame:
     """Items with at least ``share`` of all rows, from one bounded-memory pass.
 
-    Each task keeps a Misra-Gries summary of at most ``ceil(1/error)``
-    counters over its rows (Arrow batches, merged as they come) and emits
-    it together with its row count. Summaries are mergeable: adding them
-    and subtracting the next largest count keeps the undercount of every
-    item below ``error * N``. They are merged in a tree -- up to
-    ``MERGE_FANIN`` merge tasks (when there are many task summaries), then
-    one final task that sees at most ``MERGE_FANIN * SUMMARIES_PER_MERGE``
-    summaries' worth of rows without the middle level, and at most
-    ``MERGE_FANIN * (ceil(1/error) + 1)`` rows with it.
-    Items whose estimate reaches ``(share - error) * N`` are reported,
-    which includes every item at or above ``share`` and none below
-    ``share - error``.
+    Reported are items whose estimated count reaches ``(share - error / 2) * N``.
+    The sketch keeps enough items for estimates well within ``error / 2 * N``, so
+    every item at or above ``share`` is among them and none below ``share - error``.
     """
-    capacity = math.ceil(1 / error)
-    summaries = events.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _partition_summaries(column, capacity), "item string, count long"
-    )
-    tasks = summaries.rdd.getNumPartitions()
-    fanin = min(MERGE_FANIN, tasks // SUMMARIES_PER_MERGE)
-    merged = summaries
-    if fanin > 1:
-        merged = summaries.repartition(fanin).mapInPandas(
-            _merge_summaries(capacity), "item string, count long"
-        )
-    return merged.repartition(1).mapInPandas(
-        _report(capacity, share, error), f"{column} string, est_requests long, share double"
+    most = math.ceil(1 / (share - error))
+    top = F.expr(f"approx_top_k(cast(`{column}` AS STRING), {most}, {math.ceil(10 / error)})")
+    found = events.agg(F.count(F.lit(1)).alias("rows"), top.alias("top")).select("rows", F.inline("top"))
+    return found.where(F.col("item").isNotNull() & (F.col("count") >= (share - error / 2) * F.col("rows"))).select(
+        F.col("item").alias(column), F.col("count").alias("est_requests"), (F.col("count") / F.col("rows")).alias("share")
     )

@@ -121,13 +121,25 @@ def attack_status_windowed(
     )
 
 
-def suspect_alerts(suspects: DataFrame) -> DataFrame:
-    """One warning row per windowed offender, naming the IP and the window."""
+def lifetime_alerts(history: DataFrame, limit: int) -> DataFrame:
+    """A warning each time the running total of an IP over ``limit`` has grown.
+
+    ``history`` has the rows of ``lifetime_history`` (tick, ip, requests).
+    """
+    message = F.format_string("%s: %d requests so far, limit %d", F.col("ip"), F.col("requests"), F.lit(limit))
+    return history.filter(F.col("requests") > limit).select("tick", "ip", "requests", message.alias("message"))
+
+
+def suspect_alerts(suspects: DataFrame, limit: int) -> DataFrame:
+    """One warning row per windowed offender: the IP, its count, the limit and the window."""
+    time = "yyyy-MM-dd'T'HH:mm:ssXXX"
     message = F.format_string(
-        "Detected '%s' may be a suspicious IP: %d requests in the window ending %s",
+        "%s: %d requests from %s to %s, limit %d",
         F.col("ip"),
         F.col("requests"),
-        F.date_format("window_end", "yyyy-MM-dd'T'HH:mm:ssXXX"),
+        F.date_format("window_start", time),
+        F.date_format("window_end", time),
+        F.lit(limit),
     )
     return suspects.select("window_start", "window_end", "ip", "requests", message.alias("message"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodsense.functions.addresses import is_ipv4, subnet24
@@ -89,6 +89,34 @@ def source_entropy(
     )
 
 
+def status_mix(events: DataFrame, length: float = WINDOW_SECONDS, slide: float = SLIDE_SECONDS) -> DataFrame:
+    """Per window, the share of each status class and of the refusals 429 and 503.
+
+    Statuses outside 100 to 599 count as ``other``; 429 and 503 also count in their classes.
+    """
+    status = F.col("status")
+    kinds = {f"share_{c}xx": status.between(100 * c, 100 * c + 99) for c in range(1, 6)}
+    kinds |= {"share_other": ~status.between(100, 599), "share_429": status == 429, "share_503": status == 503}
+    counts = windowed_aggregate(events, length, slide, (), "ts", {k: F.count_if(is_kind) for k, is_kind in kinds.items()})
+    shares = [(F.col(k) / F.col("requests")).alias(k) for k in kinds]
+    return counts.select("window_start", "window_end", "requests", *shares)
+
+
+def new_sources(events: DataFrame, length: float = WINDOW_SECONDS, slide: float = SLIDE_SECONDS) -> DataFrame:
+    """Per window, how many of its IPs have their first event of the whole log in it.
+
+    Many new addresses at once point to a flood from spoofed sources, which
+    limits per IP miss. An IP is compared over its windows, of which it has
+    no more than the log's time span holds, however many requests it sends.
+    """
+    per_ip = windowed_aggregate(events, length, slide, ("ip",), "ts", {"first": F.min("ts")})
+    new = F.col("first") == F.min("first").over(Window.partitionBy("ip"))
+    per_window = per_ip.withColumn("new", new).groupBy("window_start", "window_end").agg(
+        F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("distinct_ips"), F.count_if("new").alias("new_ips")
+    )
+    return per_window.withColumn("new_share", F.col("new_ips") / F.col("distinct_ips"))
+
+
 def error_responses(
     events: DataFrame,
     min_requests: int = 20,

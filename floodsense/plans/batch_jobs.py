@@ -141,7 +141,20 @@ def attack_status_windowed_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def suspect_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.suspect_alerts(detect_windowed_job(spark, tables_dir))
+    return reports.suspect_alerts(detect_windowed_job(spark, tables_dir), WINDOWED_LIMIT)
+
+
+def lifetime_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A warning with the running count whenever an IP over 75 requests sends more."""
+    return reports.lifetime_alerts(lifetime_history(log_events(spark, tables_dir)), LIFETIME_LIMIT)
+
+
+def status_code_mix_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.status_mix(log_events(spark, tables_dir))
+
+
+def new_source_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.new_sources(log_events(spark, tables_dir))
 
 
 def suspect_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -282,6 +282,37 @@ SELECT window_start, window_end, sum(requests)::BIGINT AS requests, count(*) AS
 FROM sliding GROUP BY window_start, window_end
 """
 
+_EVENT_WINDOWS = """
+    event_windows AS (
+        SELECT make_timestamp((epoch_us(ts) // 9000000 + k) * 9000000 - 30000000) AS window_start,
+               make_timestamp((epoch_us(ts) // 9000000 + k) * 9000000) AS window_end, ip, ts, status
+        FROM events, range(1, 5) AS r(k)
+        WHERE (epoch_us(ts) // 9000000 + k) * 9000000 - 30000000 <= epoch_us(ts))
+"""
+
+STATUS_MIX_SQL = f"""
+WITH {_LOG_CTES}, {_EVENT_WINDOWS}
+SELECT window_start, window_end, count(*) AS requests,
+       avg((status BETWEEN 100 AND 199)::INT) AS share_1xx,
+       avg((status BETWEEN 200 AND 299)::INT) AS share_2xx,
+       avg((status BETWEEN 300 AND 399)::INT) AS share_3xx,
+       avg((status BETWEEN 400 AND 499)::INT) AS share_4xx,
+       avg((status BETWEEN 500 AND 599)::INT) AS share_5xx,
+       avg((status NOT BETWEEN 100 AND 599)::INT) AS share_other,
+       avg((status = 429)::INT) AS share_429,
+       avg((status = 503)::INT) AS share_503
+FROM event_windows GROUP BY ALL
+"""
+
+NEW_SOURCES_SQL = f"""
+WITH {_LOG_CTES}, {_EVENT_WINDOWS},
+    firsts AS (SELECT ip, min(ts) AS first_ts FROM events GROUP BY ip)
+SELECT window_start, window_end, count(*) AS requests, count(DISTINCT ip) AS distinct_ips,
+       count(DISTINCT ip) FILTER (WHERE ts = first_ts) AS new_ips,
+       count(DISTINCT ip) FILTER (WHERE ts = first_ts) / count(DISTINCT ip) AS new_share
+FROM event_windows JOIN firsts USING (ip) GROUP BY ALL
+"""
+
 ERROR_RESPONSES_SQL = f"""
 WITH {_LOG_CTES},
     w AS (SELECT ip, status, (epoch(ts)::BIGINT // 9 + k) * 9 AS e_s, epoch(ts)::BIGINT AS s

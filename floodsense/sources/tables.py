@@ -16,25 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 LOG_LINES = "log_lines"
 TOPIC_RECORDS = "topic_records"
 DETECTOR_SETTINGS = "detector_settings"
+#: Session setting: how many partitions to spread lines and records over before parsing.
+INPUT_PARTITIONS = "spark.floodsense.inputPartitions"
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` in as many partitions as the session's INPUT_PARTITIONS asks for, if it does.
 
-    A small table stored as one Parquet row group is read by one task, and
-    parsing is CPU-bound (a few MB/s per core), so an input with fewer
-    than half as many splits as cores is redistributed round-robin. Larger
-    inputs already run wide and are left as they are: no shuffle is added
-    where the scan is parallel.
+    Parsing is bound by the processor, so a table stored as a few large row
+    groups gains from it. Without the setting the scan's own splits stay.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
+    wanted = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(wanted)) if wanted else df
 
 
 def read_table(
@@ -45,13 +42,13 @@ def read_table(
 
 
 def log_lines(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
-    return spread_small_input(read_table(spark, tables_dir, LOG_LINES, columns))
+    return spread(read_table(spark, tables_dir, LOG_LINES, columns))
 
 
 def topic_records(
     spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    return spread_small_input(read_table(spark, tables_dir, TOPIC_RECORDS, columns))
+    return spread(read_table(spark, tables_dir, TOPIC_RECORDS, columns))
 
 
 def detector_settings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from floodsense.functions.parsing import EVENT_FIELDS
 from floodsense.operators.detectors import LIFETIME_LIMIT, WINDOWED_LIMIT
+from floodsense.sinks.suspects import write_suspect_folders
 from floodsense.streaming import detectors as sd
 from floodsense.streaming.sources import log_file_stream, topic_stream
 from floodsense.sources.topics import ACCESS_TOPIC
@@ -156,25 +157,25 @@ def windowed_topic_detection(
     kafka_options: Mapping[str, str] | None = None,
     folder: str | None = None,
     limit: int = WINDOWED_LIMIT,
-    watermark: str = "30 seconds",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The main job: stream the topic, parse, flag IPs per window by arrival time.
 
+    Every window counts, those still open when the topic's records end
+    included, however the records are spread over micro-batches.
     Unparseable records are set aside with their reason; suspects are
     written per tick; offsets and window state live in the checkpoint, so
     a stopped job resumes where it left off.
     """
-    records = topic_stream(spark, topic, kafka_options, folder, capture_delay=watermark)
-    if kafka_options is not None:
-        records = records.withWatermark("timestamp", watermark)
+    records = topic_stream(spark, topic, kafka_options, folder, files_per_batch)
     events, rejects = sd.topic_event_streams(records)
-    quarantine = sd.append_stream(rejects, f"{output_dir}/quarantine", f"{checkpoint_dir}/quarantine")
-    sd.run_to_end(quarantine)
-    for _ in range(2):
-        sd.run_to_end(sd.windowed_suspects_stream(
-            events, limit, output_dir, f"{checkpoint_dir}/windows", time_col="arrival", watermark=None
-        ))
-    return sd.read_alerts(spark, output_dir)
+    sd.run_to_end(sd.append_stream(rejects, f"{output_dir}/quarantine", f"{checkpoint_dir}/quarantine"))
+    sd.run_to_end(
+        sd.growing_windows_stream(events, limit, output_dir, f"{checkpoint_dir}/windows", time_col="arrival")
+    )
+    suspects = sd.read_latest_alerts(spark, output_dir)
+    write_suspect_folders(suspects, f"{output_dir}/suspects")
+    return suspects
 
 
 def lifetime_totals_merge(

@@ -8,23 +8,6 @@ from floodsense.plans.batch_jobs import log_events
 from tests.helpers import at
 
 
-def _skewed_made_up_traffic(spark):
-    # made-up stream: one address with a third of the rows, a few medium ones, a long tail
-    ips = ["hot"] * 30000 + [f"mid{i}" for i in range(8) for _ in range(1200)] + [f"t{i}" for i in range(50000)]
-    ips += ["edge"] * 950
-    return ips, spark.createDataFrame([(ip,) for ip in ips], "ip STRING").repartition(7)
-
-
-def test_heavy_hitters_through_the_merge_tree(spark, monkeypatch):
-    monkeypatch.setattr(approx, "SUMMARIES_PER_MERGE", 2)
-    monkeypatch.setattr(approx, "MERGE_FANIN", 3)
-    ips, df = _skewed_made_up_traffic(spark)
-    n, truth = len(ips), Counter(ips)
-    got = {r.ip: r.est_requests for r in approx.heavy_hitters(df).collect()}
-    assert {ip for ip, c in truth.items() if c >= 0.01 * n} <= set(got)
-    assert all(truth[ip] >= 0.009 * n and abs(est - truth[ip]) <= 0.001 * n for ip, est in got.items())
-
-
 def test_heavy_hitters_bounds_on_skewed_made_up_traffic(spark):
     # made-up stream: one address with a third of the rows, a few medium ones, a long tail
     ips = ["hot"] * 30000 + [f"mid{i}" for i in range(8) for _ in range(1200)] + [f"t{i}" for i in range(50000)]

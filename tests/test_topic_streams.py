@@ -3,10 +3,12 @@ import os
 import pytest
 
 from floodsense.plans import batch_jobs, stream_jobs
+from floodsense.sinks.suspects import read_suspect_folders
 from floodsense.sources.numbering import refuse_large_line_numbers
 from floodsense.sources.logfiles import read_log_files
+from floodsense.sources.topics import RECORD_SCHEMA
 from floodsense.streaming import jobs
-from tests.helpers import line, rows
+from tests.helpers import at, line, rows
 
 
 def test_subscription_delivers_each_record_once(spark, tables_dir):
@@ -24,6 +26,36 @@ def test_topic_detection_resumes_without_duplicates(spark, tables_dir, scratch):
     assert quarantine.count() > 0
 
 
+def _publish(spark, folder, records):
+    """Append one file of made-up records (partition, offset, second, ip) of the access topic."""
+    made = [
+        (None, line(ip=ip).encode(), "weblog.access", partition, offset, at(second), 0)
+        for partition, offset, second, ip in records
+    ]
+    spark.createDataFrame(made, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_topic_detection_counts_every_record_over_several_batches(spark, scratch):
+    old, new = "10.0.0.1", "10.0.0.2"
+    folder, out = f"{scratch}/records", (f"{scratch}/out", f"{scratch}/chk")
+
+    def detect():
+        found = jobs.windowed_topic_detection(spark, *out, folder=folder, limit=2, files_per_batch=1)
+        return {(r.ip, (r.window_end - at(0)).total_seconds()): r.requests for r in found.collect()}
+
+    _publish(spark, folder, [(0, 0, 3600, new), (0, 1, 3601, new)])
+    # another partition's older records, and a copy of a record, in a later file
+    _publish(spark, folder, [(1, 0, 10, old), (1, 1, 11, old), (1, 2, 12, old), (0, 1, 3601, new)])
+    # 10 to 12 s lie in the windows that end at 18, 27 and 36 s
+    assert detect() == {(old, end): 3 for end in (18, 27, 36)}
+    # after a restart, the last seconds of the topic take the IP over the limit
+    _publish(spark, folder, [(0, 2, 3602, new)])
+    ends = (3609, 3618, 3627)
+    assert detect() == {(old, end): 3 for end in (18, 27, 36)} | {(new, end): 3 for end in ends}
+    ticks = {r.window_end for r in read_suspect_folders(spark, f"{out[0]}/suspects").collect()}
+    assert {(t - at(0)).total_seconds() for t in ticks} == {18, 27, 36, *ends}
+
+
 def test_line_numbers_beyond_the_key_range_are_refused(spark):
     df = spark.createDataFrame([(2**31 - 1,), (2**31,)], "line_no BIGINT")
     with pytest.raises(Exception):
