@@ -75,6 +75,7 @@ DISGUISE_HINTS = (
     re.compile(r"&(?:\#64|\#46|commat|period);"),
     re.compile(r"[\[({<]\s*(?:at|@|\.)\s*[\])}>]"),
     re.compile(rf"\b(?:dot|{DIGIT_WORD})\b"),
+    re.compile(r"\bplus\s+[0-9]"),
 )
 
 
