@@ -49,9 +49,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+#: What may stand between the lines of a key file, also where text quotes or escapes it.
+_BREAK = r"""(?:[\x20\t\r\n"'>]|\\+[nrt])"""
+#: The rest of a key file after its first line: all up to the END line or, where that
+#: is missing, the lines of base64. Possessive, as Java's stack limits other repeats of groups.
+_KEY_BODY = (
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    rf"|(?:{_BREAK}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:{_BREAK}*+(?:[A-Za-z0-9+/]{{24,}}+={{0,2}}+|[A-Za-z0-9+/]++={{0,2}}+(?![\x20\t\"']*+[^\x20\t\"'\r\n\\])))*+)"
+)
 #: Public formats of service tokens and key files.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----" + _KEY_BODY),
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
