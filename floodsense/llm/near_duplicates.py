@@ -1,4 +1,4 @@
-"""Group documents that share most of their four-word shingles.
+"""Group documents that share most of their shingles, runs of a given number of words.
 
 Each distinct set of shingles gets a sketch of 128 coordinates that two sets
 share as often as they share elements. Rounds of hashing throw every shingle
@@ -32,7 +32,10 @@ from pyspark.sql import functions as F
 
 from floodsense.llm.common import WordCodes, add_columns, drop_rows, read, row_key, stage
 
-SHINGLE = 4
+#: Words in a shingle unless the caller says otherwise.
+SHINGLE = 5
+#: Words in a shingle of the report.
+REPORT_SHINGLE = 4
 #: Links need at least this share, in hundredths, of common shingles.
 LEAST = 80
 COORDINATES = 128
@@ -53,13 +56,13 @@ def _word_code(word: bytes) -> int:
     return int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
 
 
-def shingles(text: str, codes: WordCodes) -> np.ndarray:
-    """Sorted hashes of the text's distinct shingles; A-Z count as a-z."""
+def shingles(text: str, codes: WordCodes, shingle: int) -> np.ndarray:
+    """Sorted hashes of the text's distinct shingles of ``shingle`` words; A-Z count as a-z."""
     words = text.encode().lower().split()
     if not words:
         return np.zeros(0, np.uint64)
     code = np.array([codes[w] for w in words], np.uint64)
-    width = min(SHINGLE, len(words))
+    width = min(shingle, len(words))
     mixed = np.full(len(code) - width + 1, width, np.uint64)
     for i in range(width):
         mixed = _mix(mixed * np.uint64(31) + code[i : i + len(mixed)])
@@ -94,14 +97,14 @@ def _bands(elements: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
+def sketch_documents(docs: DataFrame, shingle: int) -> DataFrame:
     """(doc_id, row, n_shingles, shingle_set, bands): ``shingle_set`` is equal for equal sets."""
 
     def compute(texts: list[str]) -> list[pa.Array]:
         codes = WordCodes(_word_code)
         sizes, names, bands = [], [], []
         for text in texts:
-            found = shingles(text, codes)
+            found = shingles(text, codes, shingle)
             sizes.append(len(found))
             names.append(blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
             bands.append(_bands(found) if len(found) else None)
@@ -111,7 +114,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     return add_columns(source, "n_shingles long, shingle_set binary, bands array<long>", compute, ["doc_id", "row"])
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
     """The pairs (a, b) whose texts (id, text) are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +124,8 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             linked = []
             for b, one, two in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3), strict=True):
                 if b != known:  # pairs with the same b follow one another
-                    known, other = b, shingles(two.as_py(), codes)
-                own = shingles(one.as_py(), codes)
+                    known, other = b, shingles(two.as_py(), codes, shingle)
+                own = shingles(one.as_py(), codes, shingle)
                 common = len(np.intersect1d(own, other, assume_unique=True))
                 linked.append(100 * common >= LEAST * (len(own) + len(other) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
@@ -192,7 +195,7 @@ def _slots(elements: np.ndarray) -> np.ndarray:
     return (elements >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _slot_counts(texts: DataFrame) -> np.ndarray:
+def _slot_counts(texts: DataFrame, shingle: int) -> np.ndarray:
     """How many texts have a shingle in each slot; a table of fixed size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +203,7 @@ def _slot_counts(texts: DataFrame) -> np.ndarray:
         counts = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                np.add.at(counts, _slots(shingles(text.as_py() or "", codes)), 1)
+                np.add.at(counts, _slots(shingles(text.as_py() or "", codes, shingle)), 1)
         used = np.flatnonzero(counts)
         for start in range(0, len(used), 50_000):
             part = used[start : start + 50_000]
@@ -212,14 +215,14 @@ def _slot_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def _rarest_shingles(texts: DataFrame) -> DataFrame:
+def _rarest_shingles(texts: DataFrame, shingle: int) -> DataFrame:
     """(id, label, outside, shingle, size, rest) for the shingles by which similar texts must meet.
 
     With shingles in one common order, two sets that are similar enough have
     their first common one among the first hundredths beyond LEAST of each.
     ``rest`` counts the set's shingles from there on: no more can be common.
     """
-    counts = texts.sparkSession.sparkContext.broadcast(_slot_counts(texts))
+    counts = texts.sparkSession.sparkContext.broadcast(_slot_counts(texts, shingle))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes(_word_code)
@@ -228,7 +231,7 @@ def _rarest_shingles(texts: DataFrame) -> DataFrame:
                 part = batch.slice(start, 500)
                 first, sizes = [], []
                 for text in part.column(3):
-                    found = shingles(text.as_py() or "", codes)
+                    found = shingles(text.as_py() or "", codes, shingle)
                     ordered = found[np.lexsort((found, counts.value[_slots(found)]))]
                     sizes.append(len(found))
                     first.append(ordered[: len(found) - -(-LEAST * len(found) // 100) + 1])
@@ -246,7 +249,7 @@ def _rarest_shingles(texts: DataFrame) -> DataFrame:
     return texts.select("id", "label", "outside", "text").mapInArrow(run, schema)
 
 
-def _remaining_pairs(opened: DataFrame, texts: DataFrame) -> DataFrame:
+def _remaining_pairs(opened: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
     """Pairs (a, b) of open documents with different labels that may be similar enough.
 
     In each bucket one of the two is outside the commonest label.
@@ -254,14 +257,15 @@ def _remaining_pairs(opened: DataFrame, texts: DataFrame) -> DataFrame:
     each = opened.groupBy(F.col("id").alias("_id")).agg(
         F.first("label").alias("label"), F.max(F.col("label") != F.col("main")).alias("outside")
     )
-    rare = stage(_rarest_shingles(stage(texts.join(each, F.col("id") == F.col("_id")).drop("_id"), "open")), "rarest")
+    open_texts = stage(texts.join(each, F.col("id") == F.col("_id")).drop("_id"), "open")
+    rare = stage(_rarest_shingles(open_texts, shingle), "rarest")
     mate = rare.select("shingle", *(F.col(c).alias(f"mate_{c}") for c in ("id", "label", "size", "rest")))
     enough = (100 + LEAST) * F.least("rest", "mate_rest") >= LEAST * (F.col("size") + F.col("mate_size"))
     pairs = rare.where("outside").join(mate, "shingle").where((F.col("label") != F.col("mate_label")) & enough)
     return pairs.select(F.greatest("id", "mate_id").alias("a"), F.least("id", "mate_id").alias("b"))
 
 
-def link_documents(sets: DataFrame, texts: DataFrame) -> DataFrame:
+def link_documents(sets: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
     """(id, label) of linked sets. ``sets`` has id, size and bands, ``texts`` has id and text."""
     thrown = sets.select(F.explode("bands").alias("bucket"), "id", "size")
     several = thrown.groupBy(F.col("bucket").alias("_bucket")).count().where("count > 1")
@@ -280,8 +284,8 @@ def link_documents(sets: DataFrame, texts: DataFrame) -> DataFrame:
             pairs = opened.where("label != head_label").join(sized, "bucket").where(alike)
             pairs = pairs.select(F.greatest("id", "head").alias("a"), F.least("id", "head").alias("b"))
         else:
-            pairs = _remaining_pairs(opened, texts)
-        found = stage(_confirm(pairs.distinct(), texts), "confirmed")
+            pairs = _remaining_pairs(opened, texts, shingle)
+        found = stage(_confirm(pairs.distinct(), texts, shingle), "confirmed")
         links = found if links is None else links.union(found)
         labels = components(links)
     if labels is None:
@@ -289,14 +293,14 @@ def link_documents(sets: DataFrame, texts: DataFrame) -> DataFrame:
     return labels
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """(doc_id, row, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
     ``component_id`` is the least id that the document is linked with, directly
     or through others; for a text without shingles its own, and null where the
     id is null. Rows with null ids take no part.
     """
-    sketched = stage(sketch_documents(docs), "sketches")
+    sketched = stage(sketch_documents(docs, shingle), "sketches")
     named = sketched.where("shingle_set is not null and doc_id is not null")
     sets = stage(
         named.groupBy("shingle_set").agg(
@@ -305,7 +309,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         "sets",
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    labels = link_documents(sets, texts)
+    labels = link_documents(sets, texts, shingle)
     labels = labels.select(F.col("id").alias("_id"), "label")
     known = sets.join(labels, F.col("id") == F.col("_id"), "left").select(
         F.col("shingle_set").alias("_set"), F.coalesce("label", "id").alias("label")
@@ -315,13 +319,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     return joined.select("doc_id", "row", "n_shingles", own.alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """One document of each group, the one with the least id; all columns as they were."""
-    return drop_rows(docs, group_near_duplicates(docs).where("doc_id != component_id"))
+    return drop_rows(docs, group_near_duplicates(docs, shingle).where("doc_id != component_id"))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its number of shingles, its group, and whether it stands for the group."""
-    groups = group_near_duplicates(read(spark, tables_dir, "documents", "doc_id", "text"))
+    groups = group_near_duplicates(read(spark, tables_dir, "documents", "doc_id", "text"), REPORT_SHINGLE)
     kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
     return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
