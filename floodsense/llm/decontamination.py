@@ -3,10 +3,13 @@
 A leaked question often comes with other numbers, names or units. Texts are
 therefore compared as templates: in each window of five words, numbers, names
 and units give way to typed placeholders. Windows of documents and questions
-are hash-joined. What stood in the placeholders must then be consistent: along
-one alignment of question and document, the same value of the question always
-became the same value of the document. A second form of each window keeps all
-words, in lower case, so that a change of capitals hides nothing.
+are hash-joined. A second form of each window keeps all words, in lower case, so
+that a change of capitals hides nothing.
+
+A window that is the same word for word always counts. Others must be
+consistent: along one alignment of question and document, each value of the
+question has one new value, the commonest, and windows with another one do not
+count.
 
 Before the join, a bitmap of the questions' window hashes, of fixed size
 whatever the benchmark's, drops the windows that no question has.
@@ -20,6 +23,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -131,6 +135,29 @@ def _emit(source: DataFrame, key: str, bitmap: np.ndarray | None, least: int) ->
     return source.mapInArrow(run, f"{key}, {_ROWS}")
 
 
+def matching_places(found: list[tuple[int, int, list[str], list[str]]]) -> int:
+    """How many of a question's places a document holds.
+
+    ``found`` has the windows they share: (shift between the two, place in the
+    question, the question's values, the document's values).
+    """
+    alignments = defaultdict(set)
+    for shift, at, asked, given in found:
+        values = tuple((a, g) for a, g in zip(asked, given, strict=False) if a and g)
+        alignments[shift].add((at, values))
+    places = set()
+    for held in alignments.values():
+        votes = defaultdict(Counter)
+        for _, values in held:
+            for asked, given in set(values):
+                votes[asked][given] += 1
+        new = {asked: min(counts, key=lambda g: (-counts[g], g)) for asked, counts in votes.items()}
+        for at, values in held:
+            if all(a == g for a, g in values) or all(new[a] == g for a, g in values):
+                places.add(at)
+    return len(places)
+
+
 def _bitmap(questions: DataFrame) -> np.ndarray:
     """The questions' window hashes, cut to BITMAP_BITS bits, as a bitmap of 1 MB."""
     bits = questions.select(F.col("window").bitwiseAND((1 << BITMAP_BITS) - 1).alias("bit")).distinct()
@@ -154,20 +181,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) ->
     held = _emit(texts, _KEY, _bitmap(questions), least)
     pairs = held.join(questions.select("item_id", "window", F.col("place").alias("at"), F.col("slots").alias("asked")), "window")
 
-    def both(row):
-        return F.filter(F.arrays_zip("asked", "slots"), lambda s: (s["asked"] != "") & (s["slots"] != ""))
-
-    aligned = pairs.groupBy("doc_id", "row", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(
-        F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set(both("slots")))).alias("values")
-    )
-    asked = F.array_distinct(F.transform("values", lambda v: v["asked"]))
-    consistent = aligned.where(F.size("values") == F.size(asked))
-    matched = consistent.groupBy("doc_id", "row", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("matched")
-    )
-    share = F.col("matched") / F.col("places")
-    found = matched.join(lengths.withColumnRenamed("item_id", "_item"), F.col("item_id").eqNullSafe(F.col("_item")))
-    return found.where(share >= coverage).select("doc_id", "row", "item_id", share.alias("coverage"))
+    shared = F.struct((F.col("place") - F.col("at")).alias("shift"), "at", "asked", F.col("slots").alias("given"))
+    together = pairs.groupBy("doc_id", "row", "item_id").agg(F.collect_set("at").alias("ats"), F.collect_list(shared).alias("shared"))
+    lengths = lengths.select(F.col("item_id").alias("_item"), "places")
+    likely = together.join(lengths, F.col("item_id").eqNullSafe(F.col("_item"))).where(F.size("ats") / F.col("places") >= coverage)
+    share = F.udf(matching_places, "int", useArrow=False)("shared") / F.col("places")
+    return likely.select("doc_id", "row", "item_id", share.alias("coverage")).where(F.col("coverage") >= coverage)
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
