@@ -43,6 +43,10 @@ MOST_BAD = 0.5
 CAUTION = 1.645
 #: Prior weights stay within these numbers of pages.
 LEAST_WEIGHT, MOST_WEIGHT = 2.0, 200.0
+#: Words among which repeated ones are counted; in longer stretches, prose repeats most of its words too.
+STRETCH = 2000
+#: Repeated passages are told by windows of so many words.
+WINDOW = 5
 #: Suffixes of two parts under which domains are registered.
 LONG_SUFFIX = r"(?:co|com|net|org|gov|edu|ac)\.[a-z]{2}"
 
@@ -146,6 +150,26 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[UrlRule, ...]
     )
 
 
+def _mostly_repeats(words: Column) -> Column:
+    """Whether over 80 % of the words, or of the windows of a long page, occurred before.
+
+    Words are compared within stretches of STRETCH words, the last of which
+    ends with the page, so the share does not grow with the page's length.
+    """
+    size = F.size(words)
+
+    def repeated(found: Column) -> Column:
+        return F.size(found) - F.size(F.array_distinct(found))
+
+    starts = F.transform(F.sequence(F.lit(0), F.ceil(size / STRETCH).cast("int") - 1), lambda i: F.least(i * STRETCH, size - STRETCH))
+    in_stretches = F.aggregate(starts, F.lit(0), lambda sum_, start: sum_ + repeated(F.slice(words, start + 1, STRETCH)))
+    windows = F.transform(
+        F.slice(words, 1, size - WINDOW + 1), lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, WINDOW)))
+    )
+    long_page = (in_stretches > 0.8 * STRETCH * F.size(starts)) | (repeated(windows) > 0.8 * F.size(windows))
+    return F.when(size > STRETCH, long_page).otherwise(repeated(words) > 0.8 * size)
+
+
 def junk_pages(pages: DataFrame) -> DataFrame:
     """(page_id, bad): pages (page_id, html) whose paragraphs are mostly marks, capitals or repeats.
 
@@ -157,8 +181,7 @@ def junk_pages(pages: DataFrame) -> DataFrame:
     size = F.size("words")
     marked = F.size(F.filter("words", lambda w: w.rlike(r"[*#$%|!]{1,}$|&amp;&amp;$")))
     shouted = F.size(F.filter("words", lambda w: w.rlike(r"^\p{Lu}{4,}")))
-    repeated = size - F.size(F.array_distinct("words"))
-    bad = (marked > 0.4 * size) | (shouted > 0.4 * size) | (repeated > 0.8 * size)
+    bad = (marked > 0.4 * size) | (shouted > 0.4 * size) | _mostly_repeats(F.col("words"))
     return pages.select("page_id", words.alias("words")).select("page_id", F.when(size >= 20, bad.cast("int")).alias("bad"))
 
 
