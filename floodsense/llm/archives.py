@@ -1,7 +1,8 @@
 """Write pages as WARC archives, the same bytes on every run, and read them back.
 
-Records are sorted by page id and dealt to shards whose bounds follow from a
-histogram of payload bytes over the ids. A shard's writer starts a new file
+Records are sorted by page id and dealt to shards whose bounds follow from the
+payload bytes of a sample of pages. The sample is chosen by hash, so the same
+pages always give the same shards. A shard's writer starts a new file
 when the compressed size passes a limit. Headers and digests are made anew from
 the payload. Of pages with equal payloads, only the first is stored; the others
 point to it.
@@ -28,7 +29,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodsense.llm.common import read
@@ -38,8 +39,9 @@ from floodsense.workspace import new_run_dir
 LEAST_SHARED = 100
 SHARD_BYTES = 32 << 20
 FILE_BYTES = 64 << 20
-#: Resolution of the histogram that shard bounds follow from.
-BLOCKS = 4096
+MOST_SHARDS = 4096
+#: Pages sampled for each shard, to find its bounds.
+SAMPLED = 50
 #: Pages carry no capture time, so all records get this one.
 DATE = "1970-01-01T00:00:00Z"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -113,17 +115,33 @@ class _ShardFiles:
 
 
 def _with_shards(rows: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Adds ``shard``: ranges of page ids that hold about ``shard_bytes`` of payload each."""
-    ends = rows.agg(F.min("page_id"), F.max("page_id")).first()
-    low, high = (ends[0] or 0, ends[1] or 0)
-    span = max(1, -(-(high - low + 1) // BLOCKS))
-    block = F.coalesce(F.floor((F.col("page_id") - low) / span), F.lit(0)).cast("int")
-    sizes = dict(rows.groupBy(block.alias("block")).agg(F.sum(F.col("size") + 500)).collect())  # at most BLOCKS rows
-    shard_of, held = [], 0
-    for i in range(max(sizes, default=0) + 1):
-        shard_of.append(held // shard_bytes)
-        held += sizes.get(i, 0)
-    return rows.withColumn("shard", F.element_at(F.lit(shard_of), block + 1).cast("int")), int(shard_of[-1]) + 1
+    """Adds ``shard``: ranges of page ids and digests that hold about ``shard_bytes`` of payload each."""
+    size = F.col("size") + 500
+    count, total = rows.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    shards = min(MOST_SHARDS, -(-total // shard_bytes))
+    if shards <= 1:
+        return rows.withColumn("shard", F.lit(0)), 1
+    # texts in the order of the ids; null ids come first
+    page = F.lpad(F.hex(F.col("page_id").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    key = F.concat(F.coalesce(page, F.lit(" ")), F.substring("digest", 1, 12))
+    chosen = F.pmod(F.xxhash64("page_id", "digest"), F.lit(1 << 30)) < int(min(1, SAMPLED * shards / count) * (1 << 30))
+    sample = sorted(rows.where(chosen).select(key, size).collect())  # about SAMPLED * shards rows
+    sampled, held, bounds = sum(weight for _, weight in sample), 0, []
+    for text, weight in sample:
+        if held * shards >= sampled * (len(bounds) + 1) and text not in bounds[-1:]:
+            bounds.append(text)
+        held += weight
+    if not bounds:
+        return rows.withColumn("shard", F.lit(0)), 1
+
+    table = F.split(F.lit(",".join(bounds)), ",")
+    steps = F.lit([1 << i for i in reversed(range(len(bounds).bit_length()))])
+
+    def search(at: Column, step: Column) -> Column:
+        return F.when(F.get(table, at + step - 1) <= F.col("_key"), at + step).otherwise(at)
+
+    keyed = rows.withColumn("_key", key)
+    return keyed.withColumn("shard", F.aggregate(steps, F.lit(0), search)).drop("_key"), len(bounds) + 1
 
 
 def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES) -> DataFrame:
