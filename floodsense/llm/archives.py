@@ -161,7 +161,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     # each page's origin is sorted in right before the page itself: payloads are shuffled once
     both = rows.withColumn("is_page", F.lit(True)).unionByName(origin.withColumn("is_page", F.lit(False)), allowMissingColumns=True)
     order = ["shard", "page_id", "digest", "is_page"]
-    dealt = both.repartition(shards, "shard").sortWithinPartitions(*order, "url")
+    dealt = both.repartitionById(shards, "shard").sortWithinPartitions(*order, "url")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, last, copy, original = None, None, 0, None
@@ -234,8 +234,8 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                     if held:
                         yield _batch(held, types, names)
 
-    count = max(1, manifest.count())
-    return manifest.select("file").repartition(count, "file").mapInArrow(run, RECORDS)
+    shards = manifest.agg(F.coalesce(F.max("shard"), F.lit(0)) + 1).first()[0]
+    return manifest.repartitionById(shards, "shard").select("file").mapInArrow(run, RECORDS)
 
 
 def _batch(records: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
