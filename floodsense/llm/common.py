@@ -32,11 +32,15 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 
 
 def add_columns(
-    docs: DataFrame, schema: str, compute: Callable[[list[str]], list[pa.Array]], keep: list[str] | None = None
+    docs: DataFrame,
+    schema: str,
+    compute: Callable[[list[str]], list[pa.Array]],
+    keep: list[str] | None = None,
+    most: int = 10_000,
 ) -> DataFrame:
     """``docs`` with the columns of ``schema``, computed from whole texts batch by batch.
 
-    Null texts reach ``compute`` as empty. Columns of the same names are
+    Null texts reach ``compute`` as empty, at most ``most`` at a time. Columns of the same names are
     replaced. Only the columns in ``keep`` (all by default) come back.
     """
     added = StructType.fromDDL(schema)
@@ -47,8 +51,10 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text or "" for text in batch.column(len(keep)).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *compute(texts)], result.names)
+            for start in range(0, batch.num_rows, most):
+                part = batch.slice(start, most)
+                texts = [text or "" for text in part.column(len(keep)).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *compute(texts)], result.names)
 
     return source.mapInArrow(run, result)
 
@@ -68,7 +74,7 @@ def drop_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 class WordCodes(dict):
     """Remembers what ``compute`` gives for each word, up to a bounded number of words."""
 
-    def __init__(self, compute: Callable[[str], object], most: int = 400_000):
+    def __init__(self, compute: Callable[[str], object], most: int = 100_000):
         super().__init__()
         self.compute, self.most = compute, most
 

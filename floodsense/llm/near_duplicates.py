@@ -40,6 +40,8 @@ REPORT_SHINGLE = 4
 LEAST = 80
 COORDINATES = 128
 BAND = 4
+#: Texts sketched at a time.
+TEXTS = 500
 #: Turns of comparing each member of a bucket with one other.
 TURNS = 1
 #: Shingles are counted in so many slots (a power of two), whatever the input's size.
@@ -100,8 +102,9 @@ def _bands(elements: np.ndarray) -> np.ndarray:
 def sketch_documents(docs: DataFrame, shingle: int) -> DataFrame:
     """(doc_id, row, n_shingles, shingle_set, bands): ``shingle_set`` is equal for equal sets."""
 
+    codes = WordCodes(_word_code)
+
     def compute(texts: list[str]) -> list[pa.Array]:
-        codes = WordCodes(_word_code)
         sizes, names, bands = [], [], []
         for text in texts:
             found = shingles(text, codes, shingle)
@@ -111,7 +114,7 @@ def sketch_documents(docs: DataFrame, shingle: int) -> DataFrame:
         return [pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
 
     source = docs.select(F.col("doc_id").cast("long"), row_key().alias("row"), "text")
-    return add_columns(source, "n_shingles long, shingle_set binary, bands array<long>", compute, ["doc_id", "row"])
+    return add_columns(source, "n_shingles long, shingle_set binary, bands array<long>", compute, ["doc_id", "row"], TEXTS)
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:

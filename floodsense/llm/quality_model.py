@@ -128,13 +128,15 @@ def fit_quality(docs: DataFrame, rows: int = 4000) -> QualityModel:
 
     limit = round(2**31 * min(1.0, rows / max(1, sum(counts.values()))))
     chosen = docs.select("text").where(F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(2**31 - 1) < limit)
-    got = add_columns(chosen, "good double, place array<int>, weight array<float>", sample, keep=[]).collect()
-    x = np.zeros((len(got), BUCKETS), np.float32)
-    for row, r in zip(x, got, strict=True):
-        np.add.at(row, r.place, r.weight)
-    if not len(got):
+    # copies share their hash: each text is taken once, however many there are
+    got = add_columns(chosen.distinct(), "good double, place array<int>, weight array<float>", sample, keep=[]).toArrow()
+    if not got.num_rows:
         return QualityModel(vote_quality, np.zeros(BUCKETS), 2.0)
-    weights, offset = fit_logistic(x, np.array([r.good for r in got]), penalty=1e-5, steps=300)
+    place, weight = (got[name].combine_chunks() for name in ("place", "weight"))
+    row = np.repeat(np.arange(got.num_rows), place.value_lengths().to_numpy())
+    x = np.zeros((got.num_rows, BUCKETS), np.float32)
+    np.add.at(x, (row, place.flatten().to_numpy()), weight.flatten().to_numpy())
+    weights, offset = fit_logistic(x, got["good"].to_numpy(), penalty=1e-5, steps=300)
     return QualityModel(vote_quality, weights, offset)
 
 
