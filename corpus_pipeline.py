@@ -20,8 +20,13 @@ from floodsense.llm import decontamination, near_duplicates, packing, quality_mo
 from floodsense.llm.common import read, stage
 
 
+#: Documents that travel to Python workers together. They may be long, and Spark bounds a batch by rows alone.
+BATCH_ROWS = 500
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the weakly supervised scorer finds good."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)  # for this and all later stages
     return quality_model.keep_good(docs)
 
 
