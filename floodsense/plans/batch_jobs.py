@@ -26,6 +26,8 @@ from floodsense.operators.detectors import (
     detect_lifetime,
     detect_windowed,
 )
+from floodsense.operators.incidents import incident_evidence
+from floodsense.operators.summaries import source_summaries, sources_by_period
 from floodsense.sources import tables
 from floodsense.sources.numbering import number_lines as _number_lines
 from floodsense.sources.numbering import refuse_large_line_numbers
@@ -36,6 +38,7 @@ from floodsense.sources.topics import (
     subscribed_lines,
     topic_events as _topic_events,
 )
+from floodsense.workspace import new_run_dir, write_once
 
 LINE_COLUMNS = ["file_path", "byte_offset", "line"]
 
@@ -52,7 +55,9 @@ def access_topic_records(spark: SparkSession, tables_dir: str, topic: str = ACCE
 
 
 def access_topic_events(spark: SparkSession, tables_dir: str, topic: str = ACCESS_TOPIC) -> DataFrame:
-    return _topic_events(access_topic_records(spark, tables_dir, topic))
+    """Events of one topic, each (partition, offset) once; copies are dropped after the parse, when rows are small."""
+    records = tables.topic_records(spark, tables_dir).filter(F.col("topic") == topic)
+    return _topic_events(records).dropDuplicates(["partition", "offset"])
 
 
 # -- parsing and input quality ---------------------------------------------
@@ -211,6 +216,20 @@ def agent_flood_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def attack_incident_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each attack's IP requested and how the servers answered; the log is parsed once."""
+    events = log_events(spark, tables_dir).select("ip", "ts", "request", "status", "bytes", "user_agent")
+    events = write_once(events, "incident-events")
+    episodes = write_once(reports.suspect_episodes(detect_windowed(events, WINDOWED_LIMIT)), "episodes")
+    return incident_evidence(events, episodes)
+
+
+def distinct_sources_by_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct clients and suspects per hour, day and in all, from summaries of ten minutes each."""
+    intervals = write_once(interval_counts(log_events(spark, tables_dir)), "interval-counts")
+    return sources_by_period(write_once(source_summaries(intervals), "source-summaries"))
+
+
 # -- approximate answers --------------------------------------------------------
 
 def approx_distinct_ips_total_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,10 +268,8 @@ def decode_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events of the access topic, written with a quarantine of records that do not parse."""
     from floodsense.plans.detection_job import load_topic_events
-    from floodsense.workspace import new_run_dir
-
-    root = new_run_dir(spark, "topic-events")
-    events, _ = load_topic_events(access_topic_records(spark, tables_dir), f"{root}/events", f"{root}/quarantine")
+    records = tables.topic_records(spark, tables_dir).filter(F.col("topic") == ACCESS_TOPIC)
+    events, _ = load_topic_events(records, new_run_dir(spark, "topic-events"))
     return events
 
 

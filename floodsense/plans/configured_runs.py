@@ -1,12 +1,13 @@
 """Run every enabled detector setting as its own checkpointed stream.
 
 ``detector_settings`` is a small configuration table (one row per run);
-reading it on the driver is reading configuration, not data. For each
-enabled setting a streaming query reads the setting's topic from the
-earliest offset, parses the records, counts by the setting's clock and
-window, writes suspects into the setting's output folder and keeps its
-state in the setting's checkpoint folder (a fresh folder below the shared
-one when the setting names none; likewise for a missing output folder).
+reading it on the driver is reading configuration, not data. Each topic that
+a setting names is read from its earliest offset and parsed once. For each
+enabled setting a streaming query counts the topic's events by the setting's
+clock and window, writes suspects into the setting's output folder and keeps
+its state in the setting's checkpoint folder (a fresh folder below the shared
+one when the setting names none; likewise for a missing output folder). A
+setting without a topic has nothing to read and finds nobody.
 
 Windowed runs use update mode without a watermark, so every window's count
 is exact however late a record arrives; the evidence rows of each batch are
@@ -17,16 +18,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodsense.operators.counts import window_column
-from floodsense.sinks.suspects import NO_MARKER, write_suspect_folders
-from floodsense.sources.topics import ACCESS_TOPIC
-from floodsense.streaming.detectors import _start, run_to_end, topic_event_streams
-from floodsense.streaming.sources import topic_stream
-from floodsense.workspace import new_run_dir
+from floodsense.operators.counts import SLIDE_SECONDS, WINDOW_SECONDS
+from floodsense.sinks.suspects import write_suspect_folders
+from floodsense.streaming.detectors import (
+    growing_windows_stream,
+    lifetime_suspects_stream,
+    read_latest_alerts,
+    run_to_end,
+)
+from floodsense.streaming.ingest import ingest_topic
+from floodsense.workspace import new_run_dir, read_if_written
 
 RESULT_SCHEMA = (
     "detector_id INT, window_start TIMESTAMP, window_end TIMESTAMP, ip STRING, requests BIGINT"
@@ -42,7 +48,7 @@ class DetectorSetting:
     window_seconds: int | None
     slide_seconds: int | None
     batch_seconds: int | None
-    clock: str
+    clock: str | None
     topic: str | None
     output_dir: str | None
     checkpoint_dir: str | None
@@ -54,7 +60,8 @@ class DetectorSetting:
 
     @property
     def time_col(self) -> str:
-        return "arrival" if (self.clock or "event").strip().lower() == "arrival" else "ts"
+        """Events carry their own time and that of their arrival, which counts unless the clock is ``event``."""
+        return "ts" if (self.clock or "").strip().lower() == "event" else "arrival"
 
 
 def enabled_settings(settings: DataFrame) -> list[DetectorSetting]:
@@ -81,90 +88,44 @@ def _under(base_dir: str | None, path: str) -> str:
 
 
 def run_setting(
-    spark: SparkSession,
-    setting: DetectorSetting,
-    base_dir: str | None = None,
-    kafka_options: Mapping[str, str] | None = None,
-    folder: str | None = None,
-    trigger: dict | None = None,
+    setting: DetectorSetting, events: DataFrame, base_dir: str | None = None, trigger: dict | None = None
 ) -> DataFrame:
-    """Run one setting's stream until its input is drained; return its suspects.
+    """Run one setting over a stream of topic events until it is drained; return its suspects.
 
-    ``trigger`` defaults to draining what is available. With a
-    processing-time trigger such as ``setting.trigger`` (the setting's
-    batch interval) the call blocks while the stream runs, as a
-    long-running job does, and returns once the stream is stopped.
+    With a processing-time trigger such as ``setting.trigger`` the call blocks
+    while the stream runs, as a long-running job does, and returns once the
+    stream is stopped.
     """
+    spark = events.sparkSession
     out = (
         _under(base_dir, setting.output_dir)
         if setting.output_dir
         else new_run_dir(spark, f"detector-{setting.detector_id}-out")
     )
-    chk = (
+    state = (
         _under(base_dir, setting.checkpoint_dir)
         if setting.checkpoint_dir
         else new_run_dir(spark, f"detector-{setting.detector_id}")
     )
-    records = topic_stream(spark, setting.topic or ACCESS_TOPIC, kafka_options, folder)
-    events, _ = topic_event_streams(records)
-    limit = setting.request_limit
-
     if setting.kind == "lifetime":
-        totals = events.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
-        offenders = totals.filter(F.col("requests") > limit)
-
-        def write_lifetime(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist()
-            try:
-                (
-                    batch.select("ip").withColumn("tick", F.lit(batch_id))
-                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                    .options(**NO_MARKER).partitionBy("tick").text(f"{out}/suspects")
-                )
-                batch.write.mode("overwrite").parquet(f"{out}/current")
-            finally:
-                batch.unpersist()
-
-        writer = offenders.writeStream.outputMode("complete").option("checkpointLocation", chk)
-        run_to_end(_start(writer.foreachBatch(write_lifetime), trigger))
-        current = spark.read.schema("ip STRING, requests BIGINT").parquet(f"{out}/current")
-        return current.select(
-            F.lit(setting.detector_id).cast("int").alias("detector_id"),
-            F.lit(None).cast("timestamp").alias("window_start"),
-            F.lit(None).cast("timestamp").alias("window_end"),
-            "ip",
-            "requests",
+        run_to_end(lifetime_suspects_stream(events, setting.request_limit, out, state, trigger=trigger))
+        found = read_if_written(spark, "ip STRING, requests BIGINT", f"{out}/current")
+        nothing = F.lit(None).cast("timestamp")
+        found = found.withColumns({"window_start": nothing, "window_end": nothing})
+    elif setting.kind == "windowed":
+        length = WINDOW_SECONDS if setting.window_seconds is None else setting.window_seconds
+        slide = SLIDE_SECONDS if setting.slide_seconds is None else setting.slide_seconds
+        run_to_end(
+            growing_windows_stream(
+                events, setting.request_limit, out, state, setting.time_col, length, slide, trigger
+            )
         )
-
-    if setting.kind != "windowed":
+        found = read_latest_alerts(spark, out)
+        write_suspect_folders(found, f"{out}/suspects")
+    else:
         raise ValueError(f"unknown detector kind {setting.kind!r} in setting {setting.detector_id}")
-    counts = events.groupBy(
-        window_column(setting.time_col, setting.window_seconds, setting.slide_seconds).alias("window"), "ip"
-    ).agg(F.count(F.lit(1)).alias("requests"))
-    offenders = counts.filter(F.col("requests") > limit).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "ip", "requests"
-    )
-
-    def write_windowed(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_suspect_folders(batch, f"{out}/suspects")
-            (
-                batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id").parquet(f"{out}/alerts")
-            )
-        finally:
-            batch.unpersist()
-
-    writer = offenders.writeStream.outputMode("update").option("checkpointLocation", chk)
-    run_to_end(_start(writer.foreachBatch(write_windowed), trigger))
-    alerts = spark.read.schema(
-        "window_start TIMESTAMP, window_end TIMESTAMP, ip STRING, requests BIGINT, batch_id BIGINT"
-    ).parquet(f"{out}/alerts")
-    return alerts.groupBy("window_start", "window_end", "ip").agg(F.max("requests").alias("requests")).select(
-        F.lit(setting.detector_id).cast("int").alias("detector_id"), "window_start", "window_end", "ip", "requests"
-    )
+    number = F.lit(setting.detector_id).cast("int").alias("detector_id")
+    return found.select(number, "window_start", "window_end", "ip", "requests")
 
 
 def configured_detector_runs(
@@ -173,18 +134,16 @@ def configured_detector_runs(
     base_dir: str | None = None,
     kafka_options: Mapping[str, str] | None = None,
     folder: str | None = None,
-    trigger: dict | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run every enabled setting; returns all settings' suspects together."""
-    results = [
-        run_setting(spark, s, base_dir, kafka_options, folder, trigger) for s in enabled_settings(settings)
-    ]
-    if not results:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    combined = results[0]
-    for r in results[1:]:
-        combined = combined.unionByName(r)
-    return combined
+    runs = [setting for setting in enabled_settings(settings) if setting.topic is not None]
+    events = {}
+    for topic in dict.fromkeys(setting.topic for setting in runs):
+        table = new_run_dir(spark, "topic")
+        events[topic] = ingest_topic(spark, topic, table, f"{table}-state", kafka_options, folder, files_per_batch)
+    found = [run_setting(setting, events[setting.topic], base_dir) for setting in runs]
+    return reduce(DataFrame.unionByName, found, spark.createDataFrame([], RESULT_SCHEMA))
 
 
 def configured_detector_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:

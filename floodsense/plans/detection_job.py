@@ -1,21 +1,23 @@
 """The whole detection job and the loads around it.
 
 ``run_detection`` is the parse-and-sink job: lines are parsed once, bad
-lines go to a quarantine with their reason, a detector (any function from
+lines are set aside with their reason, a detector (any function from
 events to suspect rows) runs on the good events, and the suspects of each
-tick are written as text, one folder per tick. ``load_access_events``
-writes the parsed log once as an events table partitioned by date so that
-many detectors can run on it without parsing again.
+tick are written as text, one folder per tick. Everything here parses into
+one table on shared storage (``write_parsed``) with a folder for events and
+one for what was set aside, so that many detectors can run on it and a lost
+executor costs a read, not a second parse.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodsense.functions.combined import COMBINED_FIELDS, with_combined_parse
 from floodsense.functions.parsing import EVENT_FIELDS, with_parse_result
 from floodsense.operators.detectors import Detector, windowed_detector
 from floodsense.sinks.suspects import NO_MARKER, read_suspect_folders, write_suspect_folders
@@ -26,6 +28,7 @@ from floodsense.sources.topics import (
     publish_to_folder,
     publish_to_kafka,
     RECORD_SCHEMA,
+    with_record_parse,
 )
 from floodsense.workspace import new_run_dir
 
@@ -33,14 +36,34 @@ from floodsense.workspace import new_run_dir
 @dataclass(frozen=True)
 class DetectionOutputs:
     suspects_dir: str
-    quarantine_dir: str
+    parsed_dir: str
 
 
-def _parsed_once(lines: DataFrame) -> DataFrame:
-    """Parse result to keep between two writes; the line text only where it was rejected."""
-    keep = [c for c in lines.columns if c != "line"]
-    rejected_text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-    return with_parse_result(lines, "line").select(*keep, rejected_text, *EVENT_FIELDS, "reason")
+def write_parsed(
+    parsed: DataFrame, table_dir: str, by_date: bool = False, fields: Sequence[str] = EVENT_FIELDS
+) -> tuple[DataFrame, DataFrame]:
+    """Write parsed lines or records once; returns the events and what was set aside.
+
+    ``parsed`` has the event ``fields``, the text in ``line`` and ``reason``. The
+    table replaces what is at ``table_dir``. Its folders are ``valid=true`` and
+    ``valid=false``, with ``by_date`` split further by the events' UTC
+    ``event_date``.
+    """
+    keep = [c for c in parsed.columns if c not in (*fields, "line", "reason")]
+    rejected = F.col("reason").isNotNull()
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+    parts = {"valid": ~rejected} | ({"event_date": F.when(~rejected, day)} if by_date else {})
+    rows = parsed.select(
+        *keep,
+        *fields,
+        F.when(rejected, F.col("line")).alias("line"),
+        "reason",
+        *[column.alias(name) for name, column in parts.items()],
+    )
+    rows.write.mode("overwrite").partitionBy(*parts).parquet(table_dir)
+    table = parsed.sparkSession.read.schema(rows.schema).parquet(table_dir)
+    events = table.where("valid").select(*keep, *fields, *list(parts)[1:])
+    return events, table.where("not valid").select(*keep, "line", "reason")
 
 
 def run_detection(
@@ -49,30 +72,19 @@ def run_detection(
     output_dir: str,
     tick_col: str = "window_end",
 ) -> DetectionOutputs:
-    """Parse ``lines``, quarantine bad ones, detect, write suspect folders per tick.
+    """Parse ``lines``, set bad ones aside, detect, write suspect folders per tick.
 
-    The parse result is kept (memory, spilling to disk) for its two
-    consumers so the regular expression runs once per line; lost blocks are
-    recomputed from the lines. Suspects without ``tick_col`` (a lifetime
-    detector) are written under the end of the last event's second.
+    Suspects without ``tick_col`` (a lifetime detector) are written under the
+    end of the last event's second.
     """
-    parsed = _parsed_once(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantine = f"{output_dir}/quarantine"
-        suspects_dir = f"{output_dir}/suspects"
-        keep = [c for c in lines.columns if c != "line"]
-        parsed.filter(F.col("reason").isNotNull()).select(*keep, "line", "reason").write.mode(
-            "overwrite"
-        ).parquet(quarantine)
-        events = parsed.filter(F.col("reason").isNull()).select(*keep, *EVENT_FIELDS)
-        suspects = detector(events)
-        if tick_col not in suspects.columns:
-            last = events.agg(F.max("ts") + F.expr("INTERVAL 1 SECOND")).scalar()
-            suspects = suspects.withColumn(tick_col, last)
-        write_suspect_folders(suspects, suspects_dir, tick_col)
-    finally:
-        parsed.unpersist()
-    return DetectionOutputs(suspects_dir, quarantine)
+    out = DetectionOutputs(f"{output_dir}/suspects", f"{output_dir}/parsed")
+    events, _ = write_parsed(with_parse_result(lines, "line"), out.parsed_dir)
+    suspects = detector(events)
+    if tick_col not in suspects.columns:
+        last = events.agg(F.max("ts") + F.expr("INTERVAL 1 SECOND")).scalar()
+        suspects = suspects.withColumn(tick_col, last)
+    write_suspect_folders(suspects, out.suspects_dir, tick_col)
+    return out
 
 
 def detection_pipeline(
@@ -87,9 +99,10 @@ def detection_pipeline(
 
     A table runs ``run_detection`` once and returns its output folders. A
     stream starts two checkpointed queries and returns them (Spark's own
-    ``StreamingQuery`` objects, to await or stop): the quarantine, and the
-    detector whose suspects of each micro-batch are written as one text
-    folder per batch (``suspects/tick=<batch id>``), replaced on retry.
+    ``StreamingQuery`` objects, to await or stop): one parses each line once
+    into ``parsed``, the other runs the detector on the events and writes the
+    suspects of each micro-batch as one text folder per batch
+    (``suspects/tick=<batch id>``), replaced on retry.
     ``output_mode`` must suit the detector: ``update`` or ``complete`` for
     aggregations without a watermark, ``append`` with one.
     """
@@ -97,12 +110,11 @@ def detection_pipeline(
         return run_detection(lines, detector, output_dir)
     if checkpoint_dir is None:
         raise ValueError("a streaming detection needs a checkpoint folder")
-    from floodsense.streaming import detectors as sd
+    from floodsense.streaming.ingest import ingest
 
-    parsed = sd.parsed_lines(lines)
-    quarantine = sd.quarantine_stream(parsed, f"{output_dir}/quarantine", f"{checkpoint_dir}/quarantine", trigger)
-    keep = [c for c in parsed.columns if c not in (*EVENT_FIELDS, "reason", "line")]
-    events = parsed.filter(F.col("reason").isNull()).select(*keep, *EVENT_FIELDS)
+    parse, events = ingest(
+        with_parse_result(lines, "line"), f"{output_dir}/parsed", f"{checkpoint_dir}/parsed", trigger, files_per_batch=1
+    )
     suspects = detector(events)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -118,7 +130,7 @@ def detection_pipeline(
         .foreachBatch(write)
     )
     detect = writer.trigger(**(trigger or {"availableNow": True})).start()
-    return quarantine, detect
+    return parse, detect
 
 
 def batch_detection(spark: SparkSession, tables_dir: str, output_dir: str, limit: int = 40) -> DataFrame:
@@ -128,53 +140,29 @@ def batch_detection(spark: SparkSession, tables_dir: str, output_dir: str, limit
     return read_suspect_folders(spark, out.suspects_dir)
 
 
-def load_access_events(
-    lines: DataFrame, events_dir: str, quarantine_dir: str
-) -> tuple[DataFrame, DataFrame]:
-    """Write the events table (partitioned by UTC date) and the quarantine.
+def load_access_events(lines: DataFrame, table_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Load a log: the events, partitioned by UTC date, and the lines set aside.
 
-    Both outputs are replaced on every run, so a rerun adds no rows. The
-    parse is kept between the two writes so each line is parsed once.
+    Both are replaced on every run, so a rerun adds no rows.
     """
-    spark = lines.sparkSession
-    keep = [c for c in lines.columns if c != "line"]
-    parsed = _parsed_once(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        events = parsed.filter(F.col("reason").isNull()).select(
-            *keep, *EVENT_FIELDS,
-            F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int")).alias("event_date"),
-        )
-        events.write.mode("overwrite").partitionBy("event_date").parquet(events_dir)
-        parsed.filter(F.col("reason").isNotNull()).select(*keep, "line", "reason").write.mode(
-            "overwrite"
-        ).parquet(quarantine_dir)
-    finally:
-        parsed.unpersist()
-    loaded = spark.read.parquet(events_dir)
-    loaded = loaded.select(*keep, *EVENT_FIELDS, F.col("event_date").cast("date").alias("event_date"))
-    return loaded, spark.read.parquet(quarantine_dir)
-
-
-def load_topic_events(records: DataFrame, events_dir: str, quarantine_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse delivered records once; write the events and a quarantine of the rest.
-
-    Null values and lines that do not parse go to the quarantine with their
-    reason. Both outputs are replaced on rerun.
+    return write_parsed(with_parse_result(lines, "line"), table_dir, by_date=True)
+
+
+def load_combined_log(lines: DataFrame, table_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Load lines of the full combined log format: the events, and the lines set aside.
+
+    Both are replaced on every run.
     """
-    from floodsense.sources.topics import with_record_parse
-
-    spark = records.sparkSession
-    parsed = with_record_parse(records).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed.filter(F.col("reason").isNull()).select(
-            "partition", "offset", "arrival", *EVENT_FIELDS
-        ).write.mode("overwrite").parquet(events_dir)
-        parsed.filter(F.col("reason").isNotNull()).select(
-            "partition", "offset", "arrival", "line", "reason"
-        ).write.mode("overwrite").parquet(quarantine_dir)
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(events_dir), spark.read.parquet(quarantine_dir)
+    return write_parsed(with_combined_parse(lines, "line"), table_dir, fields=COMBINED_FIELDS)
+
+
+def load_topic_events(records: DataFrame, table_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse captured records of one topic, each (partition, offset) once, into events and a rest.
+
+    Null values and lines that do not parse are set aside with their reason.
+    Records are parsed before copies are dropped: events are smaller than lines.
+    """
+    return write_parsed(with_record_parse(records).dropDuplicates(["partition", "offset"]), table_dir)
 
 
 def publish_text_files(
@@ -247,10 +235,16 @@ def batch_detection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_access_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "load")
     lines = tables.log_lines(spark, tables_dir, ["file_path", "byte_offset", "line"])
-    events, _ = load_access_events(lines, f"{root}/events", f"{root}/quarantine")
+    events, _ = load_access_events(lines, f"{root}/events")
     return events
 
 
+def combined_log_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events of every line in the full combined format, referrers and named clients included."""
+    lines = tables.log_lines(spark, tables_dir, ["file_path", "byte_offset", "line"])
+    return load_combined_log(lines, new_run_dir(spark, "combined-log"))[0]
+
+
 def custom_detector_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user-written detector plugged into the parse-and-sink job.
 

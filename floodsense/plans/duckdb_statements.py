@@ -480,11 +480,14 @@ CONFIGURED_RUNS_SQL = f"""
 WITH {_TOPIC_CTES},
     {parse_ctes("delivered_lines", "line", 'partition, "offset", timestamp', "tparsed")},
     ev AS (SELECT ip, epoch_us(ts) AS ts_us, epoch_us(timestamp) AS arr_us FROM tparsed WHERE reason IS NULL),
-    runs AS (SELECT * FROM detector_settings WHERE enabled),
+    runs AS (
+      SELECT * REPLACE (coalesce(window_seconds, 30) AS window_seconds, coalesce(slide_seconds, 9) AS slide_seconds,
+                        coalesce(clock, 'arrival') AS clock)
+      FROM detector_settings WHERE enabled),
     lifetime AS (
       SELECT r.detector_id, NULL::TIMESTAMP AS window_start, NULL::TIMESTAMP AS window_end, ev.ip, count(*) AS requests
       FROM runs r, ev
-      WHERE lower(trim(r.kind)) = 'lifetime' AND coalesce(r.topic, 'weblog.access') = 'weblog.access'
+      WHERE lower(trim(r.kind)) = 'lifetime' AND r.topic = 'weblog.access'
       GROUP BY r.detector_id, r.request_limit, ev.ip HAVING count(*) > r.request_limit),
     expanded AS (
       SELECT r.detector_id, r.request_limit, r.window_seconds * 1000000 AS len, ev.ip, e_us,
@@ -493,7 +496,7 @@ WITH {_TOPIC_CTES},
            range(1, CAST(ceil(r.window_seconds / r.slide_seconds) AS BIGINT) + 2) AS k(j),
            LATERAL (SELECT ((CASE WHEN lower(r.clock) = 'arrival' THEN ev.arr_us ELSE ev.ts_us END)
                             // (r.slide_seconds * 1000000) + j) * r.slide_seconds * 1000000 AS e_us)
-      WHERE lower(trim(r.kind)) = 'windowed' AND coalesce(r.topic, 'weblog.access') = 'weblog.access'),
+      WHERE lower(trim(r.kind)) = 'windowed' AND r.topic = 'weblog.access'),
     windowed AS (
       SELECT detector_id, make_timestamp(e_us - len) AS window_start, make_timestamp(e_us) AS window_end,
              ip, count(*) AS requests

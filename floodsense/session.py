@@ -29,3 +29,15 @@ def build_session(app_name: str = "floodsense", master: str | None = None, **con
     for key, value in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def session_with(spark: SparkSession, conf: dict[str, str]) -> SparkSession:
+    """A session of the same application with its own copy of the settings, changed by ``conf``.
+
+    Queries of other sessions are not affected.
+    """
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **conf}.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own

@@ -2,7 +2,8 @@
 
 ``log_lines`` holds lines as a text reader returns them (file_path,
 file_mtime, byte_offset, line); ``topic_records`` holds records captured
-from the log topics in Kafka's source schema; ``detector_settings`` lists
+from the log topics in Kafka's source schema; ``raw_log_files`` holds whole log
+files as bytes (file_path, file_mtime, content); ``detector_settings`` lists
 configured detector runs. Every reader names only the columns it is asked
 for so that the Parquet scan prunes the rest.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LOG_LINES = "log_lines"
 TOPIC_RECORDS = "topic_records"
+RAW_LOG_FILES = "raw_log_files"
 DETECTOR_SETTINGS = "detector_settings"
 #: Session setting: how many partitions to spread lines and records over before parsing.
 INPUT_PARTITIONS = "spark.floodsense.inputPartitions"

@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 
 from floodsense.functions.parsing import EVENT_FIELDS
 from floodsense.operators.detectors import LIFETIME_LIMIT, WINDOWED_LIMIT
+from floodsense.session import session_with
 from floodsense.sinks.suspects import write_suspect_folders
+from floodsense.sources.topics import ACCESS_TOPIC
 from floodsense.streaming import detectors as sd
+from floodsense.streaming.buckets import LeakyBucket, leaky_bucket_stream, read_bursts
+from floodsense.streaming.ingest import ingest, ingest_topic
+from floodsense.streaming.merge import run_totals_merge
 from floodsense.streaming.sources import log_file_stream, topic_stream
-from floodsense.sources.topics import ACCESS_TOPIC
-
+from floodsense.streaming.status import attack_status_stream, read_attack_status
+from floodsense.workspace import read_if_written
 
 SINGLE_OPERATOR_KEY = "spark.sql.streaming.statefulOperator.allowMultiple"
 
@@ -29,6 +34,8 @@ def _events(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).select(*keep, *EVENT_FIELDS)
 
 
+# -- log files arriving in a folder ------------------------------------------------
+
 def lifetime_line_detection(
     spark: SparkSession,
     landing: str,
@@ -36,19 +43,50 @@ def lifetime_line_detection(
     checkpoint_dir: str,
     limit: int = LIFETIME_LIMIT,
     fmt: str = "parquet",
-    trigger: dict | None = None,
 ) -> DataFrame:
     """Lifetime detector over log files arriving in ``landing``, one file per batch.
 
-    Bad lines go to ``quarantine`` with their reason; each batch writes the
-    current suspects. Returns the suspects after the last batch.
+    Lines are parsed once into ``lines``, bad ones with their reason; each
+    batch writes the current suspects. Returns the suspects after the last batch.
     """
     parsed = sd.parsed_lines(log_file_stream(spark, landing, fmt))
-    quarantine = sd.quarantine_stream(parsed, f"{output_dir}/quarantine", f"{checkpoint_dir}/quarantine", trigger)
-    detect = sd.lifetime_suspects_stream(_events(parsed), limit, output_dir, f"{checkpoint_dir}/lifetime", trigger)
-    sd.run_to_end(quarantine)
-    sd.run_to_end(detect)
-    return spark.read.schema("ip STRING, requests BIGINT").parquet(f"{output_dir}/current")
+    _, events = ingest(parsed, f"{output_dir}/lines", f"{checkpoint_dir}/lines", files_per_batch=1)
+    sd.run_to_end(sd.lifetime_suspects_stream(events, limit, output_dir, f"{checkpoint_dir}/lifetime"))
+    return read_if_written(spark, "ip STRING, requests BIGINT", f"{output_dir}/current")
+
+
+def text_log_detection(
+    spark: SparkSession,
+    landing: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    limit: int = LIFETIME_LIMIT,
+) -> DataFrame:
+    """Lifetime detector over raw text log files arriving in ``landing``, in order of their times.
+
+    Only a line feed ends a line. ``cr_requests`` counts a suspect's events on
+    lines that end in a carriage return. ``files`` reports lines, blank lines
+    and carriage-return endings of each file; lines that are no events are set
+    aside in ``lines``, text unchanged.
+    """
+    lines = log_file_stream(spark, landing, "text").withColumns(
+        {"has_cr": F.endswith("line", F.lit("\r")), "is_blank": F.col("line").isin("", "\r")}
+    )
+    _, events = ingest(sd.parsed_lines(lines), f"{output_dir}/lines", f"{checkpoint_dir}/lines", files_per_batch=1)
+    with_cr = {"cr_requests": F.count_if("has_cr")}
+    sd.run_to_end(sd.lifetime_suspects_stream(events, limit, output_dir, f"{checkpoint_dir}/lifetime", with_cr))
+    text_file_report(spark, output_dir).write.mode("overwrite").parquet(f"{output_dir}/files")
+    return read_if_written(spark, "ip STRING, requests BIGINT, cr_requests BIGINT", f"{output_dir}/current")
+
+
+def text_file_report(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Lines, blank lines and lines ending in a carriage return of each ingested text file."""
+    lines = read_if_written(spark, "file_path STRING, has_cr BOOLEAN, is_blank BOOLEAN", f"{output_dir}/lines")
+    return lines.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("is_blank").alias("blank_lines"),
+        F.count_if("has_cr").alias("cr_lines"),
+    )
 
 
 def lifetime_counts_resumable(
@@ -66,7 +104,20 @@ def lifetime_counts_resumable(
     """
     events = _events(sd.parsed_lines(log_file_stream(spark, landing, fmt, files_per_batch)))
     sd.run_to_end(sd.lifetime_totals_stream(events, output_dir, checkpoint_dir))
-    return spark.read.schema("ip STRING, requests BIGINT").parquet(f"{output_dir}/totals")
+    return read_if_written(spark, "ip STRING, requests BIGINT", f"{output_dir}/totals")
+
+
+def start_lifetime_totals(
+    spark: SparkSession,
+    landing: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    trigger: dict,
+    fmt: str = "parquet",
+):
+    """Start the checkpointed lifetime totals as a long-running query."""
+    events = _events(sd.parsed_lines(log_file_stream(spark, landing, fmt)))
+    return sd.lifetime_totals_stream(events, output_dir, checkpoint_dir, trigger)
 
 
 def lifetime_update_report(
@@ -80,9 +131,20 @@ def lifetime_update_report(
     """Per batch, the offenders whose totals changed (update mode)."""
     events = _events(sd.parsed_lines(log_file_stream(spark, landing, fmt)))
     sd.run_to_end(sd.lifetime_updates_stream(events, limit, output_dir, checkpoint_dir))
-    return spark.read.schema("ip STRING, requests BIGINT, batch_id BIGINT").parquet(
-        f"{output_dir}/updates"
-    ).select("batch_id", "ip", "requests")
+    updates = read_if_written(spark, "ip STRING, requests BIGINT, batch_id BIGINT", f"{output_dir}/updates")
+    return updates.select("batch_id", "ip", "requests")
+
+
+def lifetime_totals_merge(
+    spark: SparkSession,
+    landing: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Merge each arriving log file's per-IP counts into the totals table."""
+    events = _events(sd.parsed_lines(log_file_stream(spark, landing, fmt)))
+    return run_totals_merge(events.select("ip", "ts"), table_dir, checkpoint_dir)
 
 
 def windowed_append_detection(
@@ -98,25 +160,35 @@ def windowed_append_detection(
 
     Returns the closed windows over the limit, each emitted once.
     """
+    # With one stateful operator, late rows are filtered against the watermark
+    # computed before the current batch (Spark's multi-operator mode would use
+    # the one before the previous batch instead).
+    own = session_with(spark, {SINGLE_OPERATOR_KEY: "false"})
+    events = _events(sd.parsed_lines(log_file_stream(own, landing, fmt)))
+    for _ in range(2):
+        # a drained availableNow run may leave windows that the last
+        # batch's watermark closed; a run with no new data emits them
+        sd.run_to_end(sd.windowed_suspects_stream(
+            events, limit, output_dir, checkpoint_dir, watermark=watermark
+        ))
+    return sd.read_alerts(spark, output_dir).drop("batch_id")
+
+
+def windowed_update_report(
+    spark: SparkSession,
+    landing: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    limit: int = WINDOWED_LIMIT,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Per batch, the offenders whose windows have grown, with the count so far.
+
+    Alerts come before a window closes, and no event is too late.
+    """
     events = _events(sd.parsed_lines(log_file_stream(spark, landing, fmt)))
-    # With one stateful operator, late rows are filtered against the
-    # watermark computed before the current batch (Spark's multi-operator
-    # mode would use the one before the previous batch instead).
-    previous = spark.conf.get(SINGLE_OPERATOR_KEY, None)
-    spark.conf.set(SINGLE_OPERATOR_KEY, "false")
-    try:
-        for _ in range(2):
-            # a drained availableNow run may leave windows that the last
-            # batch's watermark closed; a run with no new data emits them
-            sd.run_to_end(sd.windowed_suspects_stream(
-                events, limit, output_dir, checkpoint_dir, watermark=watermark
-            ))
-    finally:
-        if previous is None:
-            spark.conf.unset(SINGLE_OPERATOR_KEY)
-        else:
-            spark.conf.set(SINGLE_OPERATOR_KEY, previous)
-    return sd.read_alerts(spark, output_dir)
+    sd.run_to_end(sd.growing_windows_stream(events, limit, output_dir, checkpoint_dir))
+    return sd.read_alerts(spark, output_dir).select("batch_id", "window_start", "window_end", "ip", "requests")
 
 
 def late_rows_report(
@@ -128,11 +200,15 @@ def late_rows_report(
     fmt: str = "parquet",
 ) -> DataFrame:
     """Per file batch: valid events and the (event, window) pairs the watermark drops."""
-    events = _events(sd.parsed_lines(log_file_stream(spark, landing, fmt)))
-    sd.run_to_end(sd.late_pairs_stream(events, output_dir, checkpoint_dir, delay_seconds))
+    parsed = sd.parsed_lines(log_file_stream(spark, landing, fmt))
+    # a file without valid lines is reported too
+    times = parsed.select("file_path", F.when(F.col("reason").isNull(), F.col("ts")).alias("ts"))
+    sd.run_to_end(sd.late_pairs_stream(times, output_dir, checkpoint_dir, delay_seconds))
     return sd.read_late_report(spark, output_dir)
 
 
+# -- topics ---------------------------------------------------------------------------
+
 def topic_subscribe(
     spark: SparkSession,
     output_dir: str,
@@ -144,9 +220,8 @@ def topic_subscribe(
     """Read one topic from its earliest offset as keyed lines; returns what was delivered."""
     records = topic_stream(spark, topic, kafka_options, folder)
     sd.run_to_end(sd.topic_lines_stream(records, output_dir, checkpoint_dir))
-    return spark.read.schema(
-        "partition INT, offset BIGINT, line_no BIGINT, line STRING, ts TIMESTAMP"
-    ).parquet(output_dir)
+    lines = "partition INT, offset BIGINT, line_no BIGINT, line STRING, ts TIMESTAMP"
+    return read_if_written(spark, lines, output_dir)
 
 
 def windowed_topic_detection(
@@ -163,13 +238,13 @@ def windowed_topic_detection(
 
     Every window counts, those still open when the topic's records end
     included, however the records are spread over micro-batches.
-    Unparseable records are set aside with their reason; suspects are
-    written per tick; offsets and window state live in the checkpoint, so
-    a stopped job resumes where it left off.
+    Records are parsed once into ``records``, unparseable ones with their
+    reason; suspects are written per tick; offsets and window state live in
+    the checkpoint, so a stopped job resumes where it left off.
     """
-    records = topic_stream(spark, topic, kafka_options, folder, files_per_batch)
-    events, rejects = sd.topic_event_streams(records)
-    sd.run_to_end(sd.append_stream(rejects, f"{output_dir}/quarantine", f"{checkpoint_dir}/quarantine"))
+    events = ingest_topic(
+        spark, topic, f"{output_dir}/records", f"{checkpoint_dir}/records", kafka_options, folder, files_per_batch
+    )
     sd.run_to_end(
         sd.growing_windows_stream(events, limit, output_dir, f"{checkpoint_dir}/windows", time_col="arrival")
     )
@@ -178,28 +253,41 @@ def windowed_topic_detection(
     return suspects
 
 
-def lifetime_totals_merge(
+def live_attack_status(
     spark: SparkSession,
-    landing: str,
-    table_dir: str,
+    output_dir: str,
     checkpoint_dir: str,
-    fmt: str = "parquet",
+    topic: str = ACCESS_TOPIC,
+    kafka_options: Mapping[str, str] | None = None,
+    folder: str | None = None,
+    limit: int = WINDOWED_LIMIT,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Merge each arriving log file's per-IP counts into the totals table."""
-    from floodsense.streaming.merge import run_totals_merge
+    """At every tick of the topic's time, how many IPs are over the windowed limit.
 
-    events = _events(sd.parsed_lines(log_file_stream(spark, landing, fmt)))
-    return run_totals_merge(events.select("ip", "ts"), table_dir, checkpoint_dir)
+    ``read_attack_status`` gives the same answer as of the last batch at any
+    time while the stream runs.
+    """
+    events = ingest_topic(
+        spark, topic, f"{output_dir}/records", f"{checkpoint_dir}/records", kafka_options, folder, files_per_batch
+    )
+    sd.run_to_end(attack_status_stream(events, limit, output_dir, f"{checkpoint_dir}/status", time_col="arrival"))
+    return read_attack_status(spark, output_dir)
 
 
-def start_lifetime_totals(
+def leaky_bucket_detection(
     spark: SparkSession,
-    landing: str,
     output_dir: str,
     checkpoint_dir: str,
-    trigger: dict,
-    fmt: str = "parquet",
-):
-    """Start the checkpointed lifetime totals as a long-running query."""
-    events = _events(sd.parsed_lines(log_file_stream(spark, landing, fmt)))
-    return sd.lifetime_totals_stream(events, output_dir, checkpoint_dir, trigger)
+    topic: str = ACCESS_TOPIC,
+    kafka_options: Mapping[str, str] | None = None,
+    folder: str | None = None,
+    bucket: LeakyBucket = LeakyBucket(),
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Bursts in which a client's leaky bucket refused requests, by arrival time."""
+    events = ingest_topic(
+        spark, topic, f"{output_dir}/records", f"{checkpoint_dir}/records", kafka_options, folder, files_per_batch
+    )
+    sd.run_to_end(leaky_bucket_stream(events, output_dir, f"{checkpoint_dir}/buckets", bucket))
+    return read_bursts(spark, output_dir)

@@ -58,6 +58,6 @@ def test_load_writes_quarantine_and_rerun_replaces(spark, tables_dir, duck, scra
 
     lines = tables.log_lines(spark, tables_dir, ["file_path", "byte_offset", "line"])
     for _ in range(2):
-        events, quarantine = load_access_events(lines, f"{scratch}/events", f"{scratch}/quarantine")
+        events, quarantine = load_access_events(lines, f"{scratch}/events")
     assert rows(quarantine.select("file_path", "byte_offset", "line", "reason")) == duck_rows(duck, sql.REJECTED_LINES_SQL)
     assert rows(events) == duck_rows(duck, sql.LOADED_EVENTS_SQL)

@@ -2,10 +2,9 @@
 
 import os
 
-import pytest
-
 from floodsense.streaming import jobs
-from floodsense.streaming.merge import merge_batch, read_totals
+from floodsense.streaming.ingest import set_aside
+from floodsense.streaming.merge import merge_batch, read_totals, totals_table
 from tests.helpers import at, line
 
 
@@ -50,7 +49,7 @@ def test_lifetime_complete_counts_every_batch(spark, scratch):
     glob = _land(spark, f"{scratch}/in", BATCHES)
     got = {(r.ip, r.requests) for r in jobs.lifetime_line_detection(spark, glob, f"{scratch}/out", f"{scratch}/chk", limit=2).collect()}
     assert got == {(IP["A"], 4), (IP["B"], 3)}
-    quarantine = spark.read.parquet(f"{scratch}/out/quarantine")
+    quarantine = set_aside(spark, f"{scratch}/out/lines")
     assert quarantine.count() == len(BATCHES) and {r.reason for r in quarantine.collect()} == {"no_match"}
 
 
@@ -84,35 +83,15 @@ def test_restart_resumes_without_recounting(spark, scratch):
 
 def test_totals_merge_is_idempotent(spark, scratch):
     events = spark.createDataFrame([(IP["A"], at(0)), (IP["A"], at(5)), (IP["B"], at(7))], "ip STRING, ts TIMESTAMP")
-    table = f"{scratch}/totals"
+    table = totals_table(spark, f"{scratch}/totals")
     assert merge_batch(events, 0, table)
     assert not merge_batch(events, 0, table)
     more = spark.createDataFrame([(IP["B"], at(9))], "ip STRING, ts TIMESTAMP")
     assert merge_batch(more, 1, table)
-    got = {r.ip: (r.requests, r.first_seen, r.last_seen, r.last_batch) for r in read_totals(spark, table).collect()}
+    got = {r.ip: (r.requests, r.first_seen, r.last_seen, r.last_batch) for r in read_totals(spark, f"{scratch}/totals").collect()}
     assert got == {IP["A"]: (2, at(0), at(5), 0), IP["B"]: (2, at(7), at(9), 1)}
 
 
-@pytest.mark.parametrize("kind", ["lifetime", "windowed"])
-def test_configured_setting_writes_and_reports(spark, scratch, kind):
-    from floodsense.plans.configured_runs import DetectorSetting, run_setting
-    from floodsense.sources.topics import RECORD_SCHEMA
-
-    records = [
-        (b"\0\0\0\0", line(ip=IP["A"], time=_stamp(s)).encode(), "weblog.access", 0, i, at(s + 1), 0)
-        for i, s in enumerate([0, 1, 2, 3, 40])
-    ]
-    records.append(records[0])
-    spark.createDataFrame(records, RECORD_SCHEMA).write.parquet(f"{scratch}/topic")
-    setting = DetectorSetting(9, "t", kind, 2, 30 if kind == "windowed" else None, 9 if kind == "windowed" else None,
-                              3, "event", "weblog.access", "/out/t", None)
-    got = sorted((r.window_end, r.ip, r.requests) for r in run_setting(spark, setting, base_dir=scratch, folder=f"{scratch}/topic").collect())
-    if kind == "lifetime":
-        assert got == [(None, IP["A"], 5)]
-    else:
-        assert got == [(at(9), IP["A"], 4), (at(18), IP["A"], 4), (at(27), IP["A"], 4)]
-
-
 def test_detection_pipeline_runs_a_custom_detector_on_a_stream(spark, scratch):
     from pyspark.sql import functions as F
 
@@ -132,7 +111,7 @@ def test_detection_pipeline_runs_a_custom_detector_on_a_stream(spark, scratch):
     detect.awaitTermination()
     got = sorted((r.tick, r.value) for r in spark.read.text(f"{out}/suspects").collect())
     assert got == [(0, IP["A"]), (2, IP["B"]), (3, IP["A"])]
-    assert spark.read.parquet(f"{out}/quarantine").count() == len(BATCHES)
+    assert set_aside(spark, f"{out}/parsed").count() == len(BATCHES)
 
 
 def test_lifetime_detection_over_raw_text_files(spark, scratch):
@@ -147,5 +126,5 @@ def test_lifetime_detection_over_raw_text_files(spark, scratch):
     got = {(r.ip, r.requests) for r in jobs.lifetime_line_detection(
         spark, f"{scratch}/text", f"{scratch}/out", f"{scratch}/chk", limit=2, fmt="text").collect()}
     assert got == {(IP["A"], 4), (IP["B"], 3)}
-    quarantine = spark.read.parquet(f"{scratch}/out/quarantine")
+    quarantine = set_aside(spark, f"{scratch}/out/lines")
     assert quarantine.count() == 2 * len(BATCHES)

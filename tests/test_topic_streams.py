@@ -8,6 +8,7 @@ from floodsense.sources.numbering import refuse_large_line_numbers
 from floodsense.sources.logfiles import read_log_files
 from floodsense.sources.topics import RECORD_SCHEMA
 from floodsense.streaming import jobs
+from floodsense.streaming.ingest import set_aside
 from tests.helpers import at, line, rows
 
 
@@ -21,7 +22,7 @@ def test_topic_detection_resumes_without_duplicates(spark, tables_dir, scratch):
     first = rows(jobs.windowed_topic_detection(spark, f"{scratch}/out", f"{scratch}/chk", folder=folder, limit=3))
     again = rows(jobs.windowed_topic_detection(spark, f"{scratch}/out", f"{scratch}/chk", folder=folder, limit=3))
     assert first == again and sum(first.values()) > 0
-    quarantine = spark.read.parquet(f"{scratch}/out/quarantine")
+    quarantine = set_aside(spark, f"{scratch}/out/records")
     assert quarantine.filter("reason IS NULL").count() == 0
     assert quarantine.count() > 0
 

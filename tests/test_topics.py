@@ -100,7 +100,7 @@ def test_topic_quarantine_holds_null_and_unparseable_records(spark, tables_dir,
     from floodsense.plans.detection_job import load_topic_events
 
     delivered = jobs.access_topic_records(spark, tables_dir)
-    events, quarantine = load_topic_events(delivered, f"{scratch}/events", f"{scratch}/quarantine")
+    events, quarantine = load_topic_events(delivered, f"{scratch}/events")
     assert events.count() + quarantine.count() == delivered.count()
     reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
     assert "no_match" in reasons and reasons <= {"no_match", "bad_timestamp", "bad_number", "null_value"}
