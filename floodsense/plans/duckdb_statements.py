@@ -459,6 +459,33 @@ WITH {_LOG_CTES}, {_FILE_BATCHES},
 SELECT b AS batch_id, ip, total::BIGINT AS requests FROM run WHERE total > 75
 """
 
+WINDOWED_UPDATES_SQL = f"""
+WITH {_LOG_CTES}, {_FILE_BATCHES},
+    timed AS (SELECT b, ip, epoch_us(ts) AS us FROM ev),
+    per AS (
+      SELECT b, ip, us // 9000000 + k AS tick, count(*) AS n
+      FROM timed, range(1, 5) AS r(k)
+      WHERE (us // 9000000 + k) * 9000000 - 30000000 <= us GROUP BY ALL),
+    run AS (SELECT b, ip, tick, sum(n) OVER (PARTITION BY ip, tick ORDER BY b) AS total FROM per)
+SELECT b AS batch_id, make_timestamp(tick * 9000000 - 30000000) AS window_start,
+       make_timestamp(tick * 9000000) AS window_end, ip, total::BIGINT AS requests
+FROM run WHERE total > 40
+"""
+
+INCIDENT_EVIDENCE_SQL = f"""
+WITH {_LOG_CTES},
+    episodes AS ({SUSPECT_EPISODES_SQL}),
+    inside AS (
+      SELECT p.ip, episode_start, episode_end, request, status, bytes, user_agent
+      FROM episodes p JOIN events e ON e.ip = p.ip AND e.ts >= episode_start AND e.ts < episode_end),
+    often AS (SELECT ip, episode_start, request, count(*) AS n FROM inside GROUP BY ALL),
+    top AS (SELECT ip, episode_start, first(request ORDER BY n DESC, request) AS top_request FROM often GROUP BY ALL)
+SELECT ip, episode_start, episode_end, count(*) AS requests, count(*) FILTER (status >= 400) AS errors,
+       sum(bytes::DECIMAL(38, 0)) AS bytes_sent, count(DISTINCT request) AS distinct_requests,
+       count(DISTINCT user_agent) AS distinct_agents, any_value(top_request) AS top_request
+FROM inside JOIN top USING (ip, episode_start) GROUP BY ip, episode_start, episode_end
+"""
+
 LIFETIME_TOTALS_MERGE_SQL = f"""
 WITH {_LOG_CTES}, {_FILE_BATCHES}
 SELECT ip, count(*) AS requests, min(ts) AS first_seen, max(ts) AS last_seen, max(b) AS last_batch
@@ -476,6 +503,20 @@ WHERE (arr_us // 9000000 + k) * 9000000 - 30000000 <= arr_us
 GROUP BY ALL HAVING count(*) > 40
 """
 
+LIVE_ATTACK_STATUS_SQL = f"""
+WITH {_TOPIC_CTES},
+    {parse_ctes("delivered_lines", "line", 'partition, "offset", timestamp', "tparsed")},
+    ev AS (SELECT ip, epoch_us(timestamp) AS us FROM tparsed WHERE reason IS NULL),
+    counts AS (
+      SELECT us // 9000000 + k AS tick, ip, count(*) AS n FROM ev, range(1, 5) AS r(k)
+      WHERE (us // 9000000 + k) * 9000000 - 30000000 <= us GROUP BY ALL),
+    bounds AS (SELECT min(tick) AS lo, max(tick) AS hi FROM counts),
+    ticks AS (SELECT k AS tick FROM bounds, range(lo, hi + 1) AS r(k)),
+    flagged AS (SELECT tick, count(*) AS n FROM counts WHERE n > 40 GROUP BY tick)
+SELECT make_timestamp(t.tick * 9000000) AS window_end, coalesce(f.n, 0)::BIGINT AS suspects, coalesce(f.n, 0) > 0 AS under_attack
+FROM ticks t LEFT JOIN flagged f USING (tick)
+"""
+
 CONFIGURED_RUNS_SQL = f"""
 WITH {_TOPIC_CTES},
     {parse_ctes("delivered_lines", "line", 'partition, "offset", timestamp', "tparsed")},
