@@ -61,10 +61,11 @@ def _plain_characters() -> dict[str, str]:
 
 PLAIN = _plain_characters()
 DIGIT_WORD = "|".join(DIGIT_WORDS)
+#: Only after a letter or digit, so a run of blanks is read once.
 DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+"
 DISGUISE = re.compile(
-    rf"(?P<at>\s*(?:[\[({{<]\s*(?:at|@)\s*[\])}}>]|&\#64;|&commat;)\s*"
-    rf"|\s+at\s+(?=[a-z0-9-]+(?:{DOT})[a-z0-9]))"
+    rf"(?P<at>(?:[\[({{<]\s*(?:at|@)\s*[\])}}>]|&\#64;|&commat;)\s*"
+    rf"|(?<=\s)at\s+(?=[a-z0-9-]+(?:{DOT})[a-z0-9]))"
     rf"|(?P<dot>(?<=[a-z0-9])(?:{DOT}|&\#46;|&period;)(?=[a-z0-9]))"
     rf"|(?P<plus>\bplus\s+(?=[0-9]|(?:{DIGIT_WORD})\b))"
     rf"|\b(?P<digit>{DIGIT_WORD})\b",
@@ -162,6 +163,16 @@ def _replacement(m: re.Match) -> str:
     return {"at": "@", "dot": ".", "plus": "+"}[m.lastgroup]
 
 
+def _undisguised(text: str) -> list[tuple[int, int, str]]:
+    """Disguises in words as (start, end, what they stand for), blanks around an "at" included."""
+    pieces, done = [], 0
+    for m in DISGUISE.finditer(text):
+        start = done + len(text[done : m.start()].rstrip()) if m["at"] else m.start()
+        pieces.append((start, m.end(), _replacement(m)))
+        done = m.end()
+    return pieces
+
+
 def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """What only shows after undoing disguises, at its place in ``text``.
 
@@ -175,7 +186,7 @@ def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[
         current = steps[-1].text
     lowered = current.lower()
     if any(hint.search(lowered) for hint in DISGUISE_HINTS):
-        pieces = [(m.start(), m.end(), _replacement(m)) for m in DISGUISE.finditer(current)]
+        pieces = _undisguised(current)
         if pieces:
             steps.append(Rewritten(current, pieces))
             current = steps[-1].text
