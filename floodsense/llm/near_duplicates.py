@@ -11,13 +11,13 @@ Groups of copies may be huge, so pairs inside a bucket are not listed. Each
 member is first compared with one member of its bucket. Documents linked so far
 share a label, and only documents in buckets that still hold several labels go
 on. Similar sets must meet early when both are ordered by how common their
-shingles are, rarest first, so the rest is joined on its rarest shingles alone,
-and only pairs whose remaining shingles suffice for a link are confirmed. No link
-between groups is lost, while a bucket of alike documents costs one comparison
-for each.
+shingles are, rarest first, and the smaller of them earlier still, so the rest is
+joined on its rarest shingles alone, and only pairs whose remaining shingles
+suffice for a link are confirmed. No link between groups is lost, while a bucket
+of alike documents costs one comparison for each.
 
-Null and empty texts have no shingles and link with nothing. Rows that repeat
-an id count as one document, linked with what any of its texts is linked with.
+Null and empty texts have no shingles and link with nothing. Rows that repeat an
+id with another text are grouped each by its own text; of equal rows one stays.
 """
 
 from __future__ import annotations
@@ -261,11 +261,25 @@ def _remaining_pairs(opened: DataFrame, texts: DataFrame, shingle: int) -> DataF
         F.first("label").alias("label"), F.max(F.col("label") != F.col("main")).alias("outside")
     )
     open_texts = stage(texts.join(each, F.col("id") == F.col("_id")).drop("_id"), "open")
-    rare = stage(_rarest_shingles(open_texts, shingle), "rarest")
+    return candidate_pairs(stage(_rarest_shingles(open_texts, shingle), "rarest"))
+
+
+def candidate_pairs(rare: DataFrame) -> DataFrame:
+    """Pairs (a, b) that meet at a shingle of ``rare`` early enough to be similar, one of them outside.
+
+    The smaller set of a similar pair must meet the larger one earlier than the
+    larger one meets it. Only those earlier places are joined with all others, so
+    pages that share a template, but too little for a link, form no pairs.
+    """
+    early = F.col("rest") * (100 + LEAST) >= 2 * LEAST * F.col("size")
     mate = rare.select("shingle", *(F.col(c).alias(f"mate_{c}") for c in ("id", "label", "size", "rest")))
+    early_mate = F.col("mate_rest") * (100 + LEAST) >= 2 * LEAST * F.col("mate_size")
     enough = (100 + LEAST) * F.least("rest", "mate_rest") >= LEAST * (F.col("size") + F.col("mate_size"))
-    pairs = rare.where("outside").join(mate, "shingle").where((F.col("label") != F.col("mate_label")) & enough)
-    return pairs.select(F.greatest("id", "mate_id").alias("a"), F.least("id", "mate_id").alias("b"))
+    fits = (F.col("label") != F.col("mate_label")) & enough
+    outside = rare.where("outside")
+    smaller = outside.where(early).join(mate, "shingle").where(fits & (F.col("size") <= F.col("mate_size")))
+    larger = outside.join(mate.where(early_mate), "shingle").where(fits & (F.col("size") > F.col("mate_size")))
+    return smaller.union(larger).select(F.greatest("id", "mate_id").alias("a"), F.least("id", "mate_id").alias("b"))
 
 
 def link_documents(sets: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
@@ -323,8 +337,18 @@ def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """One document of each group, the one with the least id; all columns as they were."""
-    return drop_rows(docs, group_near_duplicates(docs, shingle).where("doc_id != component_id"))
+    """One document of each group, the one with the least id; all columns as they were.
+
+    Of rows with equal id and text one stays. Rows without an id all stay.
+    """
+    groups = group_near_duplicates(docs, shingle)
+    first = groups.where("doc_id = component_id").groupBy("doc_id", "row").count().where("count > 1").drop("count")
+    single = drop_rows(docs, groups.where("doc_id != component_id").select("doc_id", "row").union(first))
+    named = first.select(F.col("doc_id").alias("_id"), F.col("row").alias("_row"))
+    repeated = docs.withColumn("_key", row_key()).join(
+        named, (F.col("doc_id") == F.col("_id")) & (F.col("_key") == F.col("_row")), "left_semi"
+    )
+    return single.union(repeated.dropDuplicates(["doc_id", "_key"]).select(*docs.columns))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
