@@ -151,7 +151,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[UrlRule, ...]
 
 
 def _mostly_repeats(words: Column) -> Column:
-    """Whether over 80 % of the words, or of the windows of a long page, occurred before.
+    """Whether over 80 % of the words, or of the windows of WINDOW words, occurred before.
 
     Words are compared within stretches of STRETCH words, the last of which
     ends with the page, so the share does not grow with the page's length.
@@ -161,13 +161,15 @@ def _mostly_repeats(words: Column) -> Column:
     def repeated(found: Column) -> Column:
         return F.size(found) - F.size(F.array_distinct(found))
 
-    starts = F.transform(F.sequence(F.lit(0), F.ceil(size / STRETCH).cast("int") - 1), lambda i: F.least(i * STRETCH, size - STRETCH))
+    last = F.greatest(size - STRETCH, F.lit(0))
+    starts = F.transform(F.sequence(F.lit(0), F.floor((size - 1) / STRETCH).cast("int"), F.lit(1)), lambda i: F.least(i * STRETCH, last))
     in_stretches = F.aggregate(starts, F.lit(0), lambda sum_, start: sum_ + repeated(F.slice(words, start + 1, STRETCH)))
     windows = F.transform(
-        F.slice(words, 1, size - WINDOW + 1), lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, WINDOW)))
+        F.slice(words, 1, F.greatest(size - WINDOW + 1, F.lit(0))),
+        lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, WINDOW))),
     )
-    long_page = (in_stretches > 0.8 * STRETCH * F.size(starts)) | (repeated(windows) > 0.8 * F.size(windows))
-    return F.when(size > STRETCH, long_page).otherwise(repeated(words) > 0.8 * size)
+    often = in_stretches > 0.8 * F.least(size, F.lit(STRETCH)) * F.size(starts)
+    return F.when(size > 0, often | (repeated(windows) > 0.8 * F.size(windows))).otherwise(False)
 
 
 def junk_pages(pages: DataFrame) -> DataFrame:

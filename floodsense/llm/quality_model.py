@@ -49,7 +49,7 @@ def measures(text: str, data: np.ndarray) -> tuple[float, ...]:
     count = np.bincount(data, minlength=256)
     capitals, small = count[65:91].sum(), count[97:123].sum()
     echoes = sum(map(eq, words, words[1:]))
-    sameness = 1 - len(set(words)) / n if n >= 30 else 0.0
+    sameness = 1 - len(set(words)) / n if words else 0.0
     return (
         min(1.0, count[SYMBOLS].sum() / n),
         min(1.0, np.count_nonzero((data[1:] == data[:-1]) & IS_MARK[data[1:]]) / n),
