@@ -17,7 +17,7 @@ suffice for a link are confirmed. No link between groups is lost, while a bucket
 of alike documents costs one comparison for each.
 
 Null and empty texts have no shingles and link with nothing. Rows that repeat an
-id with another text are grouped each by its own text; of equal rows one stays.
+id with another text are grouped each by its own text.
 """
 
 from __future__ import annotations
@@ -339,16 +339,10 @@ def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """One document of each group, the one with the least id; all columns as they were.
 
-    Of rows with equal id and text one stays. Rows without an id all stay.
+    Rows that repeat both id and text are one document and stay or go together;
+    rows without an id all stay.
     """
-    groups = group_near_duplicates(docs, shingle)
-    first = groups.where("doc_id = component_id").groupBy("doc_id", "row").count().where("count > 1").drop("count")
-    single = drop_rows(docs, groups.where("doc_id != component_id").select("doc_id", "row").union(first))
-    named = first.select(F.col("doc_id").alias("_id"), F.col("row").alias("_row"))
-    repeated = docs.withColumn("_key", row_key()).join(
-        named, (F.col("doc_id") == F.col("_id")) & (F.col("_key") == F.col("_row")), "left_semi"
-    )
-    return single.union(repeated.dropDuplicates(["doc_id", "_key"]).select(*docs.columns))
+    return drop_rows(docs, group_near_duplicates(docs, shingle).where("doc_id != component_id"))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
