@@ -21,7 +21,7 @@ from floodsense.llm.common import read, stage
 
 
 #: Documents that travel to Python workers together. They may be long, and Spark bounds a batch by rows alone.
-BATCH_ROWS = 500
+BATCH_ROWS = 250
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
