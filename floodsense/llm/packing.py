@@ -139,8 +139,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Where each piece of each document goes, with a checksum of its tokens."""
-    pieces = tokenize(docs, tokenizer, capacity)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), capacity)
+    pieces = tokenize(docs, tokenizer, capacity).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    # written first, so that a task never holds the tokenizer's Python worker and another one at once
+    return pack(stage(pieces, "tokenized"), capacity)
 
 
 def packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:

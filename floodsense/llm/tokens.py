@@ -22,26 +22,26 @@ class TokenBytes:
 
     The tokenizer drops white space and never joins words, so a text's ids are
     those of its words in order. Words and their parts are encoded once and
-    remembered, the first ``most`` of each, among them all frequent ones.
+    remembered together, as a part is encoded like a word that equals it: the
+    first ``most`` of them, among them all frequent ones.
     """
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = str.maketrans({letter: spelled(letter)[0][0] for letter in LETTERS})
-        self.words: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.most = most
 
     def _run(self, run: str) -> bytes:
-        known = self.runs.get(run)
-        if known is None:
+        ids = self.known.get(run)
+        if ids is None:
             spelled = run if run.isascii() else run.translate(self.spelling)
-            known = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
-            if len(self.runs) < self.most:
-                self.runs[run] = known
-        return known
+            ids = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+            if len(self.known) < self.most:
+                self.known[run] = ids
+        return ids
 
     def _word(self, word: str) -> bytes:
         if SIMPLE.fullmatch(word):
@@ -50,11 +50,11 @@ class TokenBytes:
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = {word for word in words if word not in self.words}
+        new = {word for word in words if word not in self.known}
         for word in new:
-            self.words[word] = self._word(word)
-        ids = b"".join(map(self.words.__getitem__, words))
-        if len(self.words) > self.most:
+            self.known[word] = self._word(word)
+        ids = b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > self.most:
             for word in new:
-                del self.words[word]
+                del self.known[word]
         return ids
