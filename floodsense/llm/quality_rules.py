@@ -29,8 +29,6 @@ WINDOW = 5
 SMOOTHING = 20.0
 #: Mean log-likelihood ratio below which a document is rejected.
 LEAST_RATIO = -0.4
-#: Trusted documents that the target is counted on, at most.
-TRUSTED_ROWS = 20_000
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -51,19 +49,20 @@ def _bucket(word: Column) -> Column:
     return F.hash(word).bitwiseAND(BUCKETS - 1)
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, rows: int = TRUSTED_ROWS) -> list[float]:
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """The log-likelihood ratio of each of the BUCKETS buckets.
 
-    The corpus is counted on all of ``docs``; the target on those whose ids are
-    in ``trusted`` (doc_id), at most ``rows`` of them, chosen by hash.
+    The corpus is counted on all of ``docs``; the target on all those whose ids are
+    in ``trusted`` (doc_id). Documents meet the ids as lists of two-byte buckets, not as texts.
     """
     ids = trusted.select(F.col("doc_id").alias("_id")).where("_id is not null").distinct()
-    ids = ids.orderBy(F.xxhash64("_id"), "_id").limit(rows)
-    marked = docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_id"), "left")
+    short = F.transform("_words", lambda word: (_bucket(word) - BUCKETS // 2).cast("short"))
+    buckets = _with_words(docs.select("doc_id", "text")).select("doc_id", short.alias("buckets"))
+    marked = buckets.join(ids, F.col("doc_id") == F.col("_id"), "left")
     target = F.col("_id").isNotNull().cast("long").alias("target")
-    words = _with_words(marked).select(F.explode("_words").alias("word"), target)
-    counts = words.groupBy(_bucket(F.col("word")).alias("bucket")).agg(F.count("*").alias("raw"), F.sum("target").alias("target"))
-    found = {r.bucket: (r.raw, r.target) for r in counts.collect()}  # at most BUCKETS rows
+    words = marked.select(F.explode("buckets").alias("bucket"), target)
+    counts = words.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("target").alias("target"))
+    found = {r.bucket + BUCKETS // 2: (r.raw, r.target) for r in counts.collect()}  # at most BUCKETS rows
     all_raw = sum(raw for raw, _ in found.values())
     share = sum(n for _, n in found.values()) / max(1, all_raw)
     pairs = (found.get(i, (0, 0)) for i in range(BUCKETS))
