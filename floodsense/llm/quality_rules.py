@@ -29,6 +29,9 @@ WINDOW = 5
 SMOOTHING = 20.0
 #: Mean log-likelihood ratio below which a document is rejected.
 LEAST_RATIO = -0.4
+#: Rows and bits a row of the marks of trusted ids: 8 MB of bits, however many ids there are. From some ten million
+#: ids on they tell ever less apart, and more documents travel to the ids, at two bytes a word.
+MARK_ROWS, MARK_BITS = 2048, 32768
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -49,24 +52,52 @@ def _bucket(word: Column) -> Column:
     return F.hash(word).bitwiseAND(BUCKETS - 1)
 
 
+def _mark_place(doc_id: Column) -> tuple[Column, Column]:
+    """The row of the marks and the bit in it that stand for an id."""
+    code = F.xxhash64(doc_id)
+    return code.bitwiseAND(MARK_ROWS - 1), F.shiftright(code, 32).bitwiseAND(MARK_BITS - 1)
+
+
+def perhaps_trusted(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose doc_id is not in ``ids`` (_id); none that is there is lost.
+
+    Each id sets one bit of a table of fixed size that every task gets, so documents stay where they are.
+    """
+    # ids hash alike only as values of one type
+    row, bit = _mark_place(F.col("_id").try_cast(docs.schema["doc_id"].dataType))
+    marks = ids.select(row.alias("_row"), bit.alias("_bit")).groupBy("_row").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    row, bit = _mark_place(F.col("doc_id"))
+    byte = F.substring("_marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit.bitwiseAND(7).cast("int")) == 1
+    return docs.join(F.broadcast(marks), (row == F.col("_row")) & is_set).select(*docs.columns)
+
+
+def _bucket_lists(docs: DataFrame) -> DataFrame:
+    """(doc_id, buckets): the bucket of each word in two bytes."""
+    short = F.transform("_words", lambda word: (_bucket(word) - BUCKETS // 2).cast("short"))
+    return _with_words(docs).select("doc_id", short.alias("buckets"))
+
+
+def _count_buckets(lists: DataFrame) -> dict[int, int]:
+    # a plain explode would first look for empty lists, which splits every text a second time
+    words = lists.select(F.explode_outer("buckets").alias("bucket")).where("bucket is not null")
+    counts = words.groupBy("bucket").agg(F.count("*").alias("n"))
+    return {r.bucket + BUCKETS // 2: r.n for r in counts.collect()}  # at most BUCKETS rows
+
+
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """The log-likelihood ratio of each of the BUCKETS buckets.
 
-    The corpus is counted on all of ``docs``; the target on all those whose ids are
-    in ``trusted`` (doc_id). Documents meet the ids as lists of two-byte buckets, not as texts.
+    The corpus is counted on all of ``docs``, where they lie; the target on all those whose ids are
+    in ``trusted`` (doc_id). Only documents that may be trusted meet the ids, as lists of two-byte buckets.
     """
+    docs = docs.select("doc_id", "text")
     ids = trusted.select(F.col("doc_id").alias("_id")).where("_id is not null").distinct()
-    short = F.transform("_words", lambda word: (_bucket(word) - BUCKETS // 2).cast("short"))
-    buckets = _with_words(docs.select("doc_id", "text")).select("doc_id", short.alias("buckets"))
-    marked = buckets.join(ids, F.col("doc_id") == F.col("_id"), "left")
-    target = F.col("_id").isNotNull().cast("long").alias("target")
-    words = marked.select(F.explode("buckets").alias("bucket"), target)
-    counts = words.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("target").alias("target"))
-    found = {r.bucket + BUCKETS // 2: (r.raw, r.target) for r in counts.collect()}  # at most BUCKETS rows
-    all_raw = sum(raw for raw, _ in found.values())
-    share = sum(n for _, n in found.values()) / max(1, all_raw)
-    pairs = (found.get(i, (0, 0)) for i in range(BUCKETS))
-    return [log((n + SMOOTHING) / (share * raw + SMOOTHING)) if share else 0.0 for raw, n in pairs]
+    raw = _count_buckets(_bucket_lists(docs))
+    target = _count_buckets(_bucket_lists(perhaps_trusted(docs, ids)).join(ids, F.col("doc_id") == F.col("_id")))
+    share = sum(target.values()) / max(1, sum(raw.values()))
+    pairs = ((raw.get(i, 0), target.get(i, 0)) for i in range(BUCKETS))
+    return [log((n + SMOOTHING) / (share * all_ + SMOOTHING)) if share else 0.0 for all_, n in pairs]
 
 
 def _repeated_words() -> Column:
