@@ -8,9 +8,10 @@ documents tells which token of one vocabulary stands for which of the other.
 
 Neither tokenizer joins characters across the start of a single space between
 two visible characters, so texts are cut there and each distinct stretch is
-aligned once per task. A pair of linked ids ends alike, one being a suffix of
-the other: the table of pairs is bounded by the two vocabularies, however
-large the corpus.
+aligned once per task. Every text is tokenized once: its links are written
+down, counted over all documents and then rated. A pair of linked ids ends
+alike, one being a suffix of the other: the table of pairs is bounded by the
+two vocabularies, however large the corpus.
 
 A text that is null, empty, or not spelled exactly by both tokenizers (one that
 holds U+2581, say) has no tokens. Each row is a document, repeated ones too.
@@ -23,14 +24,16 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from floodsense.llm.common import add_columns, read, stage
@@ -39,13 +42,20 @@ BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: How byte-level vocabularies of this kind cut a text before they merge bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A single space between visible characters, where texts are cut into stretches.
-SEAM = re.compile(r"(?<=\S) (?=\S)")
+SEAM = re.compile(r" (?=\S)(?<=\S )")
 #: Stretches of so many characters go to the slower encoder, which takes any length.
 LONG = 10_000
+#: Stretches of fewer than SHORT characters are encoded so many at a time; together they stay below LONG.
+SHORT, TOGETHER = 50, 100
 #: Characters aligned at a time, and distinct stretches remembered: they bound a task's memory.
 BLOCK, MOST = 2_000_000, 400_000
+#: Documents whose links are rated at a time.
+ROWS = 1_000
+#: A link is one number: the A id times 2 ** ID_BITS, plus the B id.
+ID_BITS = 32
 COUNTS = "a_id int, b_id int, links long"
-ALIGNED = "n_a long, n_b long, n_groups long, n_best long, count_sum long, groups string"
+ALIGNED = "n_a long, n_b long, n_groups long, groups string, _links binary"
+RATED = "n_best long, count_sum long"
 
 
 class ByteLevelTokens:
@@ -113,11 +123,10 @@ class Aligner:
 
     def __init__(self, a_file: str, b_file: str):
         self.a, self.b = ByteLevelTokens(a_file), PieceTokens(b_file)
-        self.width = len(self.b.spelling)
-        most = max(max(self.a.spelling), self.width) + 1
+        most = max(max(self.a.spelling), len(self.b.spelling)) + 1
         self.length_a = np.array([len(self.a.spelling.get(i, b"")) for i in range(most)])
         self.length_b = np.array([len(self.b.spelling.get(i, b"")) for i in range(most)])
-        self.names = [f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(most)]
+        self.names = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(most)])
         self.most = most
         self.clear()
 
@@ -127,31 +136,48 @@ class Aligner:
         self.groups: list[str] = []
         self.sizes, self.links = [np.zeros((0, 3), np.int64)], [np.zeros(0, np.int64)]
 
-    def learn(self, stretches: list[str]) -> None:
-        """Align ``stretches``, none of which is known yet."""
-        first = len(self.known)
-        self.known.update(zip(stretches, range(first, first + len(stretches))))
-        sides = []
-        exact = [True] * len(stretches)
+    def encode(self, texts: list[str]) -> tuple[list[bool], list[list[int]], list[list[int]]]:
+        """Which of ``texts`` both tokenizers spell exactly, and the A and B ids of those."""
+        exact, sides = [True] * len(texts), []
         for tokens in (self.a, self.b):
-            ids = tokens.encode(stretches)
+            ids = tokens.encode(texts)
             spelled = tokens.spelling.__getitem__
             exact = [
                 fits and b"".join(map(spelled, row)) == f" {text}".encode()
-                for fits, row, text in zip(exact, ids, stretches)
+                for fits, row, text in zip(exact, ids, texts)
             ]
             sides.append(ids)
-        sides = [[row if fits else [] for fits, row in zip(exact, ids)] for ids in sides]
-        self.inexact.update(first + i for i, fits in enumerate(exact) if not fits)
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in sides)
-        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in sides)
+        return exact, *(list(compress(ids, exact)) for ids in sides)
+
+    def learn(self, stretches: list[str]) -> None:
+        """Align ``stretches``, none of which is known yet."""
+        # a blank at either end would meet the space that joins two stretches
+        joins = [0 < len(text) < SHORT and text == text.strip() for text in stretches]
+        short = list(compress(stretches, joins))
+        runs = [short[i : i + TOGETHER] for i in range(0, len(short), TOGETHER)]
+        exact, a_runs, b_runs = self.encode([" ".join(run) for run in runs])
+        single = [text for text, fits in zip(stretches, joins) if not fits]
+        single += chain.from_iterable(run for run, fits in zip(runs, exact) if not fits)
+        fits, a_single, b_single = self.encode(single)
+        spelled = [*chain.from_iterable(compress(runs, exact)), *compress(single, fits)]
+        inexact = [text for text, fit in zip(single, fits) if not fit]
+
+        first = len(self.known)
+        self.known.update(zip(chain(spelled, inexact), range(first, first + len(stretches))))
+        self.inexact.update(range(first + len(spelled), first + len(stretches)))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_runs + a_single, b_runs + b_single))
 
         length = np.concatenate([self.length_a[a], self.length_b[b]])
         end = np.concatenate([np.cumsum(length[: len(a)]), np.cumsum(length[len(a) :])])
         group = coalesce(end - length, end)
+        size = np.zeros(len(stretches), np.int64)
+        size[: len(spelled)] = [len(text.encode()) + 1 for text in spelled]
+        n_a, n_b = (
+            np.diff(np.searchsorted(side, np.cumsum(size), "right"), prepend=0) for side in (end[: len(a)], end[len(a) :])
+        )
         of_a, of_b = group[: len(a)], group[len(a) :]
         last_a, last_b = (np.flatnonzero(np.diff(side, append=-1)) for side in (of_a, of_b))
-        self.links.append(a[last_a] * self.width + b[last_b])
+        self.links.append((a[last_a] << ID_BITS) + b[last_b])
         is_last = np.zeros(len(a), np.int64)
         is_last[last_a] = 1
         n_groups = _parts(is_last, np.cumsum(n_a))
@@ -165,8 +191,9 @@ class Aligner:
         mark = np.minimum(np.diff(side, append=side[-1:]), 1) * (1 + side % 2)
         ends = np.cumsum(n_a + n_b)
         mark[ends[n_a > 0] - 1] = 3
-        names = [self.names[i] for i in (mark * self.most + np.concatenate([a, b])[order]).tolist()]
-        self.groups += ["".join(names[i:k]) for i, k in zip([0, *ends.tolist()], ends.tolist())]
+        names = self.names.take(pa.array(mark * self.most + np.concatenate([a, b])[order]))
+        parts = pa.ListArray.from_arrays(pa.array([0, *ends.tolist()], pa.int32()), names)
+        self.groups += pc.binary_join(parts, "").to_numpy(zero_copy_only=False).tolist()
 
     def find(self, texts: list[str]) -> list[list[int]]:
         """The numbers of each text's stretches; none for texts without tokens."""
@@ -196,81 +223,104 @@ def _blocks(texts: list[str]) -> Iterator[list[str]]:
         yield block
 
 
-def count_links(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
-    """(a_id, b_id, links): how often each pair of ids is linked in ``docs`` (text).
-
-    The tokenizer files must be readable by every executor.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(a_file, b_file)
-        times = np.zeros(0, np.int64)
-
-        def counted() -> pa.RecordBatch:
-            sizes, links = aligner.table()
-            pairs, at = np.unique(links, return_inverse=True)
-            sums = np.zeros(len(pairs), np.int64)
-            np.add.at(sums, at, np.repeat(times, sizes[:, 2]))
-            a, b = np.divmod(pairs[sums > 0], aligner.width)
-            columns = [pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(sums[sums > 0])]
-            return pa.RecordBatch.from_arrays(columns, ["a_id", "b_id", "links"])
-
-        for batch in batches:
-            for texts in _blocks([text or "" for text in batch.column(0).to_pylist()]):
-                found = np.fromiter(chain.from_iterable(aligner.find(texts)), np.int64)
-                times = np.pad(times, (0, len(aligner.known) - len(times)))
-                times += np.bincount(found, minlength=len(times))
-                if len(times) > MOST:
-                    yield counted()
-                    aligner.clear()
-                    times = times[:0]
-        yield counted()
-
-    return docs.select("text").mapInArrow(run, COUNTS).groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
-
-
-def align_documents(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
-    """``docs`` with the aligned tokens of each text.
-
-    ``groups`` lists the ids as ``a1,a2|b1;a3|b2,b3``, null without tokens;
-    ``n_a``, ``n_b`` and ``n_groups`` count tokens and groups, which have one
-    link each. ``count_sum`` adds up how often the corpus links each linked
-    pair; ``n_best`` counts the links that no other link of their B id exceeds.
-    """
-    counts = stage(count_links(docs, a_file, b_file), "token-links").toArrow()
-    a, b, times = (counts.column(name).to_numpy().astype(np.int64) for name in ("a_id", "b_id", "links"))
-    highest = np.zeros(b.max(initial=0) + 1, np.int64)
-    np.maximum.at(highest, b, times)
-    order = np.lexsort((b, a))
-    a, b, times = a[order], b[order], times[order]
-    best = times == highest[b]
+def _align_texts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
+    """``docs`` with the tokens, groups and links of each text, which need no other text."""
     aligner = None
 
     def compute(texts: list[str]) -> list[pa.Array]:
         nonlocal aligner
         aligner = aligner or Aligner(a_file, b_file)
-        pairs = a * aligner.width + b
-        sums, groups = [np.zeros((0, 5), np.int64)], []
+        sums, groups, linked = [np.zeros((0, 3), np.int64)], [], [np.zeros(0, np.int64)]
         for block in _blocks(texts):
             found = aligner.find(block)
             sizes, links = aligner.table()
-            at = np.searchsorted(pairs, links)
-            scores = _parts(np.stack([best[at], times[at]], axis=1), np.cumsum(sizes[:, 2]))
-            ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
             rows = np.fromiter(chain.from_iterable(found), np.int64)
-            sums.append(_parts(np.concatenate([sizes, scores], axis=1)[rows], ends))
+            sums.append(_parts(sizes[rows], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))))
             groups += [";".join(map(aligner.groups.__getitem__, row)) if row else None for row in found]
+            # the links of a stretch stand side by side, up to its end
+            n_links, end = sizes[rows, 2], np.cumsum(sizes[:, 2])[rows]
+            linked.append(links[np.repeat(end - np.cumsum(n_links), n_links) + np.arange(n_links.sum())])
             if len(aligner.known) > MOST:
                 aligner.clear()
-        return [*map(pa.array, np.concatenate(sums).T), pa.array(groups, pa.string())]
+        sums = np.concatenate(sums)
+        ends = np.cumsum(np.append(0, 8 * sums[:, 2])).astype(np.int32)
+        parts = [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(linked))]
+        links = pa.Array.from_buffers(pa.binary(), len(texts), parts)
+        return [*map(pa.array, sums.T), pa.array(groups, pa.string()), links]
+
+    return add_columns(docs, ALIGNED, compute, most=ROWS)
 
-    return add_columns(docs, ALIGNED, compute)
+
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
+    """Parts of ``batches``, whose last column holds links: each with that column and all its links in order."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            part = batch.slice(start, ROWS)
+            held = part.column(part.num_columns - 1)
+            yield part, held, np.frombuffer(b"".join(held.to_pylist()), np.int64)
+
+
+def count_links(aligned: DataFrame) -> DataFrame:
+    """(a_id, b_id, links): how often each pair of ids is linked in ``aligned`` (_links)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, links in _few_rows(batches):
+            pairs, times = np.unique(links, return_counts=True)
+            a, b = pairs >> ID_BITS, pairs & ((1 << ID_BITS) - 1)
+            columns = [pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(times, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["a_id", "b_id", "links"])
+
+    return aligned.select("_links").mapInArrow(run, COUNTS).groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
+
+
+def _rate_links(aligned: DataFrame) -> DataFrame:
+    """``aligned`` with sums over each document's links in place of its last column, the links."""
+    counts = count_links(aligned).toArrow()
+    a, b, times = (counts.column(name).to_numpy().astype(np.int64) for name in ("a_id", "b_id", "links"))
+    highest = np.zeros(b.max(initial=0) + 1, np.int64)
+    np.maximum.at(highest, b, times)
+    pairs = (a << ID_BITS) + b
+    order = np.argsort(pairs)
+    pairs, ratings = pairs[order], np.stack([times == highest[b], times], axis=1)[order]
+    result = StructType(aligned.schema.fields[:-1] + StructType.fromDDL(RATED).fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, held, links in _few_rows(batches):
+            ends = np.cumsum(pc.binary_length(held).to_numpy()) // 8
+            sums = _parts(ratings[np.searchsorted(pairs, links)], ends)
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, sums.T)], result.names)
+
+    return aligned.mapInArrow(run, result)
+
+
+def align_documents(
+    docs: DataFrame, a_file: str, b_file: str, keep: list[str | Column] | None = None
+) -> DataFrame:
+    """``docs`` with the aligned tokens of each text.
+
+    ``groups`` lists the ids as ``a1,a2|b1;a3|b2,b3``, null without tokens;
+    ``n_a``, ``n_b`` and ``n_groups`` count tokens and groups, which have one
+    link each. ``count_sum`` adds up how often the corpus links each linked
+    pair; ``n_best`` counts the links that no other link of their B id exceeds.
+
+    All columns are written to the cluster's shared folder on the way. ``keep``
+    names those that are needed, or what to make of them, for less to write;
+    ``n_best`` and ``count_sum`` always follow. The tokenizer files must be
+    readable by every executor.
+    """
+    aligned = _align_texts(docs.drop("n_best", "count_sum"), a_file, b_file)
+    if keep:
+        return _rate_links(stage(aligned.select(*keep, "_links"), "token-links"))
+    results = ["n_a", "n_b", "n_groups", "n_best", "count_sum", "groups"]
+    others = [c for c in docs.columns if c not in results]
+    return _rate_links(stage(aligned, "token-links")).select(*others, *results)
 
 
 def alignment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alignment of a byte-level and a piece tokenizer, both in the folder TOKENIZER_DIR, over all documents."""
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_LEVEL_FILE, PIECE_FILE)]
-    aligned = align_documents(read(spark, tables_dir, "documents", "doc_id", "text"), *files)
     digest = F.coalesce(F.sha2("groups", 256), F.lit("")).alias("groups_sha256")
+    docs = read(spark, tables_dir, "documents", "doc_id", "text")
+    aligned = align_documents(docs, *files, keep=["doc_id", "n_a", "n_b", "n_groups", digest])
     links = F.col("n_groups").alias("n_links")
-    return aligned.select("doc_id", "n_a", "n_b", "n_groups", links, "n_best", "count_sum", digest)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", links, "n_best", "count_sum", "groups_sha256")

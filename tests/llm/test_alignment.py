@@ -8,6 +8,7 @@ from itertools import accumulate
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
 from floodsense.llm import alignment
@@ -69,6 +70,28 @@ def test_empty_table_and_repeated_rows(spark, files):
     assert {row.count_sum for row in alignment.align_documents(docs, *files).collect()} == {3}
 
 
+def test_texts_are_made_and_tokenized_once(spark, files):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(number):
+        made.add(1)
+        return f"text {number}"
+
+    docs = spark.range(6).select(F.col("id").alias("doc_id"), text("id").alias("text"))
+    assert alignment.align_documents(docs, *files).select("doc_id", "count_sum", "groups").toArrow().num_rows == 6
+    assert made.value == 6
+
+
+def test_only_wanted_columns_are_kept(spark, files):
+    docs = spark.createDataFrame([(1, "one two", 5), (2, None, 6)], "doc_id long, text string, _n long")
+    whole = alignment.align_documents(docs, *files)
+    size = F.length("groups").alias("size")
+    some = alignment.align_documents(docs, *files, keep=["doc_id", size])
+    assert some.columns == ["doc_id", "size", "n_best", "count_sum"]
+    assert sorted(some.collect()) == sorted(whole.select("doc_id", size, "n_best", "count_sum").collect())
+
+
 def test_report_gives_digests(spark, files, scratch):
     spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     rows = {row.doc_id: row for row in alignment.alignment_report(spark, scratch).collect()}
